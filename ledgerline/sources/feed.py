@@ -114,15 +114,25 @@ def read_feed_csv(
         .csv(paths)
         .withColumn("_path", F.col("_metadata.file_path"))
         .withColumn("feed_file", F.col("_metadata.file_name"))
-        .withColumn("_seq", F.monotonically_increasing_id())
     )
+    if feed_files is None:
+        feed_files = raw.sparkSession.createDataFrame([], "file_name string, received_at timestamp_ntz, encoding string")
+    return csv_to_feed_rows(raw, feed_files, encoding)
+
+
+def csv_to_feed_rows(raw: DataFrame, feed_files: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Landed feed rows from CSV text read as ISO-8859-1 with ``_path`` and ``feed_file``.
+
+    Each file's values are re-decoded by the charset its arrival log
+    declares (``encoding`` when the file is not logged); ``line_no`` counts
+    records in file order with the header as line 1; the shop numbers are
+    cast to integers (null when not a number).
+    """
+    raw = raw.withColumn("_seq", F.monotonically_increasing_id())
     data_cols = [c for c in raw.columns if c not in ("_path", "feed_file", "_seq")]
-    if feed_files is not None:
-        declared = file_arrivals(feed_files).select(F.col("file_name").alias("feed_file"), F.col("encoding").alias("_enc"))
-        raw = raw.join(declared, "feed_file", "left")
-    else:
-        raw = raw.withColumn("_enc", F.lit(encoding))
-    enc = F.upper(F.coalesce(F.col("_enc"), F.lit("ISO-8859-1")))
+    declared = file_arrivals(feed_files).select(F.col("file_name").alias("feed_file"), F.col("encoding").alias("_enc"))
+    raw = raw.join(declared, "feed_file", "left").withColumn("_enc", F.coalesce(F.col("_enc"), F.lit(encoding)))
+    enc = F.upper(F.col("_enc"))
     decoded = {}
     for c in data_cols:
         expr = F.when(enc.isin("ISO-8859-1", "LATIN1", "LATIN-1"), F.col(c))
