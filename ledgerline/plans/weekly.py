@@ -78,9 +78,15 @@ def run_weekly_batch(
     folder: str,
     now: dt.datetime = calendar.FEED_RUN_CLOCK,
     as_of: dt.date = calendar.FEED_RUN,
+    run_folder: str | None = None,
 ) -> WeeklyRun:
-    """One weekly run over the whole landed feed; every stage written, resumable."""
-    run = _run(spark, "weekly_batch", folder, now, as_of)
+    """One weekly run over the whole landed feed; every stage written, resumable.
+
+    Stages are written under ``run_folder``, by default a folder of the
+    shared folder named after the inputs and dates, so running again with
+    the same inputs resumes the same run.
+    """
+    run = run_folder or _run(spark, "weekly_batch", folder, now, as_of)
     lines = _lines(spark, folder)
     raw_customers = _table(spark, folder, "raw_customer_rows")
     raw_sales = _table(spark, folder, "raw_sale_rows")
