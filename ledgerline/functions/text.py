@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 # Characters Python's str.strip() removes: Unicode White_Space plus the four
 # ASCII information separators (U+001C..U+001F) that str.isspace() accepts.
-WHITESPACE_CLASS = (
-    r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-STRIP_PATTERN = rf"\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\z"
 
 # A run of letters, or a run of anything else; title case works run by run.
 LETTER_RUNS_PATTERN = r"\p{L}+|\P{L}+"
+# A letter right after a character that is neither a letter nor a space: the
+# only case where Spark's space-delimited initcap differs from run-wise title case.
+LETTER_AFTER_MARK = r"[^\p{L} ]\p{L}"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,8 +31,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_text(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), STRIP_PATTERN, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    A character-set trim, native and code-generated, unlike a regular
+    expression; it is applied to every text field of every feed line.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -43,13 +50,18 @@ def title_case(c: Column | str) -> Column:
     ``ana-maria d'ávila`` becomes ``Ana-Maria D'Ávila`` and particles such as
     ``da`` become ``Da``, matching Python's ``str.title``.  The value is not
     stripped here; callers strip first when they need it.
+
+    Most names separate their words by spaces only, where Spark's native
+    ``initcap`` gives the same result; only values with a letter right after
+    another mark (hyphen, apostrophe, digit, tab) take the run-by-run path.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(LETTER_RUNS_PATTERN), 0)
+    col = _col(c)
+    runs = F.regexp_extract_all(col, F.lit(LETTER_RUNS_PATTERN), 0)
     cased = F.transform(
         runs,
         lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
     )
-    return F.when(_col(c).isNotNull(), F.array_join(cased, ""))
+    return F.when(~col.rlike(LETTER_AFTER_MARK), F.initcap(col)).otherwise(F.array_join(cased, ""))
 
 
 def normalize_email(c: Column | str) -> Column:

@@ -111,3 +111,38 @@ def test_amount_rule_folds_null_into_false(spark):
 def test_null_tokens_are_exact(spark):
     data = ["NA", "nan", " nan ", "", "NULL", "x", None, "#N/A", "na"]
     assert values(spark, data, null_token_to_null) == [None, None, " nan ", None, None, "x", None, None, "na"]
+
+
+def test_title_case_agrees_with_run_wise_model_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    import models
+
+    alphabet = st.sampled_from(list("aZéÉçÃ -'\t1.́xY "))
+    samples = []
+
+    @settings(max_examples=300, database=None)
+    @given(st.text(alphabet=alphabet, max_size=12))
+    def collect(s):
+        samples.append(s)
+
+    collect()
+    got = values(spark, samples, title_case)
+    assert got == [models.title(s) for s in samples]
+
+
+def test_strip_agrees_with_python_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list(" \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 　​ab"))
+    samples = []
+
+    @settings(max_examples=300, database=None)
+    @given(st.text(alphabet=alphabet, max_size=8))
+    def collect(s):
+        samples.append(s)
+
+    collect()
+    assert values(spark, samples, strip_text) == [s.strip() for s in samples]
