@@ -55,11 +55,13 @@ def feed_lines(feed_rows: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Each line of each distinct file once, with its file's first arrival.
 
     Adds ``received_at`` (null for a file missing from the log) and the
-    feed-order column ``_file_at``.  Copies of a redelivered file are exact
-    duplicates of the same ``(feed_file, line_no)``, so any copy will do; the
-    de-duplication aggregates map-side before it shuffles.
+    feed-order column ``_file_at``.  Rows sharing ``(feed_file, line_no)``
+    are exact copies (a redelivered file, or a line landed twice), so a
+    plain ``distinct`` keeps one copy per line: a hash aggregate on the row
+    itself that combines map-side before it shuffles, cheaper than keeping
+    the first row per key, which would need a sort-based aggregate.
     """
-    lines = require_columns(feed_rows, FEED_COLUMNS).dropDuplicates(["feed_file", "line_no"])
+    lines = require_columns(feed_rows, FEED_COLUMNS).distinct()
     arrivals = file_arrivals(feed_files).select(F.col("file_name").alias("feed_file"), "received_at")
     return lines.join(arrivals, "feed_file", "left").withColumn(
         FILE_AT, F.coalesce(F.col("received_at"), F.lit(_NEVER).cast("timestamp_ntz"))
