@@ -120,7 +120,7 @@ def link_feed_emails_job(spark: SparkSession, folder: str) -> DataFrame:
 def _staged_tables(spark: SparkSession, folder: str, job: str, *params: object) -> tuple[DataFrame, DataFrame, str]:
     """Upsert the raw customers and append the raw sales; both written, both read back."""
     run = _run(spark, job, folder, *params)
-    lines = _lines(spark, folder)
+    lines = warehouse.materialize(_lines(spark, folder), f"{run}/lines")
     candidates = staging.raw_customer_candidates(lines)
     updated, _ = staging.upsert_raw_customers(_table(spark, folder, "raw_customer_rows"), candidates)
     updated = warehouse.materialize(updated, f"{run}/raw_customer_rows")

@@ -87,7 +87,9 @@ def run_weekly_batch(
     the same inputs resumes the same run.
     """
     run = run_folder or _run(spark, "weekly_batch", folder, now, as_of)
-    lines = _lines(spark, folder)
+    # The feed is the largest input and three consumers read it: write its
+    # distinct lines once instead of de-duplicating the landed rows three times.
+    lines = warehouse.materialize(_lines(spark, folder), f"{run}/extract/lines")
     raw_customers = _table(spark, folder, "raw_customer_rows")
     raw_sales = _table(spark, folder, "raw_sale_rows")
     customers_before = _table(spark, folder, "customer_dim")
