@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.parse import midnight, parse_amount, parse_date
+from ledgerline.functions.parse import local_timestamp, parse_amount, parse_date
 from ledgerline.functions.rules import email_present
 from ledgerline.functions.text import state_code, strip_text
 from ledgerline.operators.merge import upsert_last_wins
@@ -147,7 +147,19 @@ def stage_raw_sales(lines: DataFrame, raw_customers: DataFrame, raw_sales: DataF
 
 def since_instant(now: dt.datetime, days: int) -> Column:
     """The cut-off instant ``now - days``, time of day included."""
-    return F.lit(now).cast("timestamp_ntz") - F.make_dt_interval(F.lit(days))
+    return local_timestamp(now) - F.make_dt_interval(F.lit(days))
+
+
+def first_day_since(now: dt.datetime, days: int) -> dt.date:
+    """The first date whose midnight is at or after ``now - days``.
+
+    Comparing a date column with this date is the same test as comparing its
+    midnight with the cut-off instant, and, unlike the latter, reaches the
+    Parquet scan as a pushed filter that skips whole row groups.
+    """
+    cutoff = now - dt.timedelta(days=days)
+    day = cutoff.date()
+    return day if cutoff == dt.datetime.combine(day, dt.time()) else day + dt.timedelta(days=1)
 
 
 def recent_extract(raw_sales: DataFrame, raw_customers: DataFrame, now: dt.datetime, days: int = 30) -> DataFrame:
@@ -157,7 +169,7 @@ def recent_extract(raw_sales: DataFrame, raw_customers: DataFrame, now: dt.datet
     when the sale has no raw customer id or an unknown one.  The date filter
     reaches the Parquet scan; sales without a customer id skip the join.
     """
-    recent = raw_sales.where(midnight("sale_date") >= since_instant(now, days))
+    recent = raw_sales.where(F.col("sale_date") >= F.lit(first_day_since(now, days)))
     customers = raw_customers.select("raw_customer_id", *CUSTOMER_TUPLE)
     with_id = recent.where(F.col("raw_customer_id").isNotNull()).join(customers, "raw_customer_id", "left")
     without_id = recent.where(F.col("raw_customer_id").isNull())
@@ -176,7 +188,7 @@ def stage_feed(
     Returns ``(updated_raw_customers, appended_raw_sales, extract)`` where the
     extract is ``recent_extract`` over the stored and appended raw sales and
     the updated raw customers.  Callers materialise the two tables first and
-    build the extract from the written copies (see ``plans.runs``).
+    build the extract from the written copies (see ``plans.weekly``).
     """
     candidates = raw_customer_candidates(lines)
     updated, _ = upsert_raw_customers(raw_customers, candidates)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.functions.parse import parse_amount
+from ledgerline.functions.parse import local_timestamp, parse_amount
 from ledgerline.functions.text import null_token_to_null
 from ledgerline.sources.tables import require_columns
 
@@ -64,7 +64,7 @@ def feed_lines(feed_rows: DataFrame, feed_files: DataFrame) -> DataFrame:
     lines = require_columns(feed_rows, FEED_COLUMNS).distinct()
     arrivals = file_arrivals(feed_files).select(F.col("file_name").alias("feed_file"), "received_at")
     return lines.join(arrivals, "feed_file", "left").withColumn(
-        FILE_AT, F.coalesce(F.col("received_at"), F.lit(_NEVER).cast("timestamp_ntz"))
+        FILE_AT, F.coalesce(F.col("received_at"), local_timestamp(_NEVER))
     )
 
 

@@ -146,3 +146,13 @@ def test_strip_agrees_with_python_on_generated_text(spark):
 
     collect()
     assert values(spark, samples, strip_text) == [s.strip() for s in samples]
+
+
+def test_first_day_since_matches_the_midnight_rule():
+    import datetime as dt
+
+    from ledgerline.plans.staging import first_day_since
+
+    assert first_day_since(dt.datetime(2026, 4, 6, 6, 0), 30) == dt.date(2026, 3, 8)
+    assert first_day_since(dt.datetime(2026, 6, 29, 12, 0), 30) == dt.date(2026, 5, 31)
+    assert first_day_since(dt.datetime(2026, 6, 29, 0, 0), 30) == dt.date(2026, 5, 30)

@@ -60,4 +60,4 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 
 def test_extract_filter_reaches_the_scan(spark, sf0001):
     text = plan_text(jobs.recent_extract_job(spark, sf0001))
-    assert "PushedFilters: [IsNotNull(sale_date)" in text
+    assert "GreaterThanOrEqual(sale_date,2026-03-08)" in text
