@@ -9,9 +9,14 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duckdb_rows, normalise, spark_rows
-from ledgerline.plans import jobs
+from ledgerline.plans import insights, jobs
 from ledgerline.plans.reference_sql import REFERENCE_SQL
 
+EXTRA_SQL = {
+    "late_rate_by_state": (insights.late_rate_by_state_job, insights.LATE_RATE_BY_STATE_SQL),
+    "status_dwell_days": (insights.status_dwell_days_job, insights.STATUS_DWELL_DAYS_SQL),
+}
+
 JOBS = {
     "scan_feed": jobs.scan_feed_job,
     "feed_preview": jobs.feed_preview_job,
@@ -84,3 +89,12 @@ def test_ordered_reports_keep_their_order(spark, odd_dir, name):
     _, expected = duckdb_rows(odd_dir, REFERENCE_SQL[name])
     assert normalise(got) == normalise(expected)
     assert [tuple(normalise([r])[0]) for r in got] == [tuple(normalise([r])[0]) for r in expected]
+
+
+@pytest.mark.parametrize("name", sorted(EXTRA_SQL))
+@pytest.mark.parametrize("folder", ["odd_dir", "sf0001"])
+def test_indicators_match_their_sql(spark, request, folder, name):
+    folder = request.getfixturevalue(folder)
+    job, sql = EXTRA_SQL[name]
+    problem = diff(spark_rows(job(spark, folder)), duckdb_rows(folder, sql))
+    assert problem is None, problem

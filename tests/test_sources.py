@@ -107,3 +107,26 @@ def test_materialize_writes_once_and_never_over_a_partial_folder(spark):
 def test_shared_dir_comes_from_the_session(spark):
     assert warehouse.shared_dir(spark).endswith("shared")
     assert F is not None
+
+
+def test_csv_landing_stream_decodes_and_applies_each_file_once(spark):
+    from ledgerline.streaming import ingest
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    state = tempfile.mkdtemp(prefix="state-") + "/s"
+    # invented deliveries for the test: the second file repeats an email with new values
+    _write(f"{landing}/f1.csv", HEADER + "\n1,10,Ana,a@x.com,Recife,PE,2025-01-01,1.00,concluído\n", "ISO-8859-1")
+    _write(f"{landing}/f2.csv", HEADER + "\n1,11,Ana Lúcia,a@x.com,Olinda,PE,2025-01-02,2.00,pendente\n,,Zé,,,,,,\n", "UTF-8")
+    os.utime(f"{landing}/f1.csv", (1_000_000_000, 1_000_000_000))
+    os.utime(f"{landing}/f2.csv", (1_000_000_060, 1_000_000_060))
+    files = spark.createDataFrame(
+        [("f1.csv", dt.datetime(2026, 4, 6), "ISO-8859-1"), ("f2.csv", dt.datetime(2026, 4, 13), "UTF-8")],
+        "file_name string, received_at timestamp_ntz, encoding string",
+    )
+    raw = spark.createDataFrame([(5, "Old", "a@x.com", "X", "PE", True)],
+                                "raw_customer_id long, name string, email string, city string, state string, flag_valid boolean")
+    out = ingest.stream_raw_customers(spark, landing, state, files, raw, fmt="csv")
+    got = sorted((r.raw_customer_id, r.name, r.email, r.city, r.flag_valid) for r in out.collect())
+    assert got == [(5, "Ana Lúcia", "a@x.com", "Olinda", True), (6, "Zé", None, None, False)]
+    again = ingest.stream_raw_customers(spark, landing, state, files, raw, fmt="csv")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
