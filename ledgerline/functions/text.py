@@ -39,11 +39,6 @@ def strip_text(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
-def is_blank(c: Column | str) -> Column:
-    """True when the value is empty after stripping; null when the value is null."""
-    return F.length(strip_text(c)) == 0
-
-
 def title_case(c: Column | str) -> Column:
     """Capitalise every maximal run of letters: first upper, rest lower.
 

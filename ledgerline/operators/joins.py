@@ -1,0 +1,44 @@
+"""Joins against a small table whose size is checked, not assumed.
+
+The feed joins its file table (one row per delivered file) on the file name,
+and one file may hold a large share of all lines.  Hash-partitioning the
+lines by file name would put a whole file into one task, so the file table
+is broadcast when its measured row count is under a limit, and otherwise
+the join is salted: each big-side row takes one of ``salts`` buckets and the
+small table is repeated once per bucket, which splits a hot file over that
+many tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest small-side row count that is broadcast (about 100 MB at 100 bytes a row).
+BROADCAST_ROWS = 1_000_000
+SALTS = 64
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    spread: Column | None = None,
+    max_rows: int = BROADCAST_ROWS,
+    salts: int = SALTS,
+) -> DataFrame:
+    """Join ``big`` with ``small`` on ``keys`` without hashing a hot key into one task.
+
+    ``spread`` is a column of ``big`` that varies within a key (for feed
+    lines, the line number); it picks the salt bucket on the fallback path.
+    """
+    keys = list(keys)
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), keys, how)
+    spread = spread if spread is not None else F.monotonically_increasing_id()
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("bigint"))
+    return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")

@@ -22,7 +22,7 @@ from ledgerline.plans import audits, calendar, loading, staging, validation
 from ledgerline.plans.staging import RAW_SALE_STORED, position_buckets, position_order
 from ledgerline.sources import warehouse
 from ledgerline.sources.feed import FEED_COLUMNS, FEED_ORDER, feed_lines, feed_position, scan_feed
-from ledgerline.sources.tables import read_table, require_nonempty
+from ledgerline.sources.tables import read_table
 
 
 def _table(spark: SparkSession, folder: str, name: str, optional: bool = False) -> DataFrame:
@@ -296,7 +296,7 @@ def _feed_batch(lines: DataFrame) -> DataFrame:
 
 def classify_sale_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Label each qualifying feed line new, changed or unchanged against the live history."""
-    batch = _feed_batch(_lines(spark, folder).withColumn("_pos", feed_position()))
+    batch = _feed_batch(_lines(spark, folder))
     history = _table(spark, folder, "sale_history")
     current = history.where(F.col("is_current"))
     labelled = classify_changes(current, batch, "sale_key", "status", "_pos")
@@ -319,7 +319,7 @@ def _merge_feed(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 def scd2_merge_job(spark: SparkSession, folder: str, as_of: dt.date = calendar.FEED_RUN) -> DataFrame:
     """Type-2 merge of the whole feed into the history as of one load date; writes a new table."""
-    batch = _feed_batch(_lines(spark, folder).withColumn("_pos", feed_position())).withColumn("_as_of", F.lit(as_of))
+    batch = _feed_batch(_lines(spark, folder)).withColumn("_as_of", F.lit(as_of))
     merged = _merge_feed(_table(spark, folder, "sale_history"), batch)
     return warehouse.materialize(merged, f"{_run(spark, 'scd2_merge', folder, as_of)}/sale_history")
 
@@ -332,7 +332,7 @@ def replay_status_history_job(spark: SparkSession, folder: str) -> DataFrame:
     live version, so every line's predecessor is the same either way.  One
     pass replaces a loop of one merge per file.
     """
-    lines = _lines(spark, folder).where(F.col("received_at").isNotNull()).withColumn("_pos", feed_position())
+    lines = _lines(spark, folder).where(F.col("received_at").isNotNull())
     batch = _feed_batch(lines).withColumn("_as_of", F.to_date("received_at"))
     merged = _merge_feed(_table(spark, folder, "sale_history"), batch)
     return warehouse.materialize(merged, f"{_run(spark, 'replay_status_history', folder)}/sale_history")

@@ -17,7 +17,7 @@ from ledgerline.functions.text import state_code, strip_text
 from ledgerline.operators.merge import upsert_last_wins
 from ledgerline.operators.ordering import dense_ids, line_bucket, max_id
 from ledgerline.schemas import RAW_CUSTOMER_COLUMNS
-from ledgerline.sources.feed import FILE_AT, feed_position
+from ledgerline.sources.feed import feed_position, position_line, with_first_file
 
 CUSTOMER_TUPLE = ["name", "email", "city", "state"]
 EXTRACT_COLUMNS = [
@@ -35,12 +35,12 @@ EXTRACT_COLUMNS = [
 
 
 def position_buckets(pos: str = "_pos") -> list[Column]:
-    """Ordered, bounded buckets of a feed position struct, for dense ids."""
-    return [F.col(f"{pos}.at"), F.col(f"{pos}.file"), line_bucket(F.col(f"{pos}.line"))]
+    """Ordered, bounded buckets of feed positions, for dense ids: 2^20 positions each."""
+    return [line_bucket(F.col(pos))]
 
 
 def position_order(pos: str = "_pos") -> list[Column]:
-    return [F.col(f"{pos}.line")]
+    return [F.col(pos)]
 
 
 def raw_customer_candidates(lines: DataFrame) -> DataFrame:
@@ -51,14 +51,15 @@ def raw_customer_candidates(lines: DataFrame) -> DataFrame:
     tells whether an email is present.  ``_pos`` keeps the first position.
     """
     firsts = lines.groupBy(*CUSTOMER_TUPLE).agg(F.min(feed_position()).alias("_pos"))
+    firsts = with_first_file(firsts, lines, "_pos")
     return firsts.select(
         "name",
         "email",
         "city",
         state_code("state").alias("state"),
         email_present("email").alias("flag_valid"),
-        F.col("_pos.file").alias("first_file"),
-        F.col("_pos.line").alias("first_line"),
+        "first_file",
+        position_line("_pos").alias("first_line"),
         "_pos",
     )
 
@@ -217,7 +218,6 @@ def missing_customer_sales(raw_sales: DataFrame, raw_customers: DataFrame) -> Da
 
 
 __all__ = [
-    "FILE_AT",
     "assign_customer_ids",
     "link_emails",
     "missing_customer_sales",

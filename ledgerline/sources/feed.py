@@ -8,13 +8,12 @@ line is "first" or "last" everywhere in the pipeline.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.functions.parse import local_timestamp, parse_amount
+from ledgerline.functions.parse import parse_amount
+from ledgerline.operators.joins import join_small
 from ledgerline.functions.text import null_token_to_null
 from ledgerline.sources.tables import require_columns
 
@@ -33,12 +32,11 @@ FEED_COLUMNS = [
 ]
 TEXT_COLUMNS = ["name", "email", "city", "state", "sale_date", "amount", "status"]
 
-# Lines of a file missing from the arrival log sort after every logged file.
-_NEVER = dt.datetime(9999, 12, 31, 23, 59, 59)
-
-# Column holding the first arrival of a line's file, used for feed order.
-FILE_AT = "_file_at"
-FEED_ORDER = [FILE_AT, "feed_file", "line_no"]
+# A line's place in feed order as one BIGINT: the file's rank in arrival
+# order in the high bits, the line number in the low LINE_BITS bits.
+LINE_BITS = 32
+POSITION = "_pos"
+FEED_ORDER = [POSITION]
 
 
 def file_arrivals(feed_files: DataFrame) -> DataFrame:
@@ -51,26 +49,61 @@ def file_arrivals(feed_files: DataFrame) -> DataFrame:
     )
 
 
+def file_order(feed_rows: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Rank of every file in arrival order: first arrival, then name.
+
+    Files that landed without an entry in the arrival log rank after all
+    logged ones.  The table has one row per file, so ranking it in a single
+    ordered window is cheap; every feed line joins it for its place, as a
+    broadcast when its measured size allows (see ``operators.joins``).
+    """
+    logged = file_arrivals(feed_files).select(F.col("file_name").alias("feed_file"), "received_at")
+    landed = feed_rows.select("feed_file").distinct()
+    files = logged.join(landed, "feed_file", "full_outer")
+    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("received_at"), F.asc("feed_file")))
+    return files.withColumn("_file_rank", rank.cast("bigint"))
+
+
 def feed_lines(feed_rows: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Each line of each distinct file once, with its file's first arrival.
 
     Adds ``received_at`` (null for a file missing from the log) and the
-    feed-order column ``_file_at``.  Rows sharing ``(feed_file, line_no)``
+    feed-order position ``_pos``.  Rows sharing ``(feed_file, line_no)``
     are exact copies (a redelivered file, or a line landed twice), so a
     plain ``distinct`` keeps one copy per line: a hash aggregate on the row
     itself that combines map-side before it shuffles, cheaper than keeping
     the first row per key, which would need a sort-based aggregate.
     """
-    lines = require_columns(feed_rows, FEED_COLUMNS).distinct()
-    arrivals = file_arrivals(feed_files).select(F.col("file_name").alias("feed_file"), "received_at")
-    return lines.join(arrivals, "feed_file", "left").withColumn(
-        FILE_AT, F.coalesce(F.col("received_at"), local_timestamp(_NEVER))
+    rows = require_columns(feed_rows, FEED_COLUMNS)
+    lines = rows.distinct()
+    order = file_order(rows, feed_files)
+    return join_small(lines, order, ["feed_file"], "left", spread=F.col("line_no")).withColumn(
+        POSITION, F.shiftleft(F.col("_file_rank"), LINE_BITS).bitwiseOR(F.col("line_no"))
     )
 
 
 def feed_position() -> Column:
-    """A comparable struct giving a line's place in feed order."""
-    return F.struct(F.col(FILE_AT).alias("at"), F.col("feed_file").alias("file"), F.col("line_no").alias("line"))
+    """A line's place in feed order (a BIGINT; smaller comes first)."""
+    return F.col(POSITION)
+
+
+def position_line(pos: Column | str) -> Column:
+    """The line number encoded in a feed position."""
+    col = F.col(pos) if isinstance(pos, str) else pos
+    return col.bitwiseAND(F.lit((1 << LINE_BITS) - 1))
+
+
+def position_file_rank(pos: Column | str) -> Column:
+    """The file rank encoded in a feed position."""
+    col = F.col(pos) if isinstance(pos, str) else pos
+    return F.shiftright(col, LINE_BITS)
+
+
+def with_first_file(df: DataFrame, lines: DataFrame, pos: str, file_col: str = "first_file") -> DataFrame:
+    """Add the file name of feed position ``pos``, looked up in the one-row-per-file rank table."""
+    names = lines.select("_file_rank", F.col("feed_file").alias(file_col)).distinct()
+    ranked = df.withColumn("_file_rank", position_file_rank(pos))
+    return join_small(ranked, names, ["_file_rank"], "left", spread=F.col(pos)).drop("_file_rank")
 
 
 def scan_feed(lines: DataFrame) -> DataFrame:
