@@ -21,7 +21,7 @@ from ledgerline.operators.quality import between, has_date_type, matches_pattern
 from ledgerline.plans import audits, calendar, loading, staging, validation
 from ledgerline.plans.staging import RAW_SALE_STORED, position_buckets, position_order
 from ledgerline.sources import warehouse
-from ledgerline.sources.feed import FEED_COLUMNS, FEED_ORDER, feed_lines, feed_position, scan_feed
+from ledgerline.sources.feed import FEED_COLUMNS, FEED_ORDER, feed_lines, file_order, scan_feed
 from ledgerline.sources.tables import read_table
 
 
@@ -36,6 +36,11 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's file order table: one row per file with its rank in arrival order."""
+    return file_order(_table(spark, folder, "feed_rows", optional=True), _table(spark, folder, "feed_files", optional=True))
+
+
 def _run(spark: SparkSession, job: str, folder: str, *params: object) -> str:
     return warehouse.run_dir(spark, job, os.path.abspath(folder) if "://" not in folder else folder, *params)
 
@@ -86,7 +91,7 @@ def redelivered_files_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_feed_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Line contents repeated inside the feed batch."""
-    return audits.repeated_feed_lines(_lines(spark, folder))
+    return audits.repeated_feed_lines(_lines(spark, folder), _files(spark, folder))
 
 
 # --------------------------------------------------------------------------
@@ -95,18 +100,18 @@ def repeated_feed_lines_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_customer_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct customer tuples of the feed at their first position."""
-    return staging.raw_customer_candidates(_lines(spark, folder)).drop("_pos")
+    return staging.raw_customer_candidates(_lines(spark, folder), _files(spark, folder)).drop("_pos")
 
 
 def assign_customer_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh dense raw ids for feed customers not yet staged."""
-    candidates = staging.raw_customer_candidates(_lines(spark, folder))
+    candidates = staging.raw_customer_candidates(_lines(spark, folder), _files(spark, folder))
     return staging.assign_customer_ids(candidates, _table(spark, folder, "raw_customer_rows")).drop("_pos")
 
 
 def upsert_raw_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the feed's customer tuples into the raw customers; writes the new table."""
-    candidates = staging.raw_customer_candidates(_lines(spark, folder))
+    candidates = staging.raw_customer_candidates(_lines(spark, folder), _files(spark, folder))
     updated, _ = staging.upsert_raw_customers(_table(spark, folder, "raw_customer_rows"), candidates)
     return warehouse.materialize(updated, f"{_run(spark, 'upsert_raw_customers', folder)}/raw_customer_rows")
 

@@ -61,7 +61,8 @@ def file_order(feed_rows: DataFrame, feed_files: DataFrame) -> DataFrame:
     landed = feed_rows.select("feed_file").distinct()
     files = logged.join(landed, "feed_file", "full_outer")
     rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("received_at"), F.asc("feed_file")))
-    return files.withColumn("_file_rank", rank.cast("bigint"))
+    # small (one row per file) and read by its size check and by the join: keep it in memory
+    return files.withColumn("_file_rank", rank.cast("bigint")).cache()
 
 
 def feed_lines(feed_rows: DataFrame, feed_files: DataFrame) -> DataFrame:
@@ -99,9 +100,16 @@ def position_file_rank(pos: Column | str) -> Column:
     return F.shiftright(col, LINE_BITS)
 
 
-def with_first_file(df: DataFrame, lines: DataFrame, pos: str, file_col: str = "first_file") -> DataFrame:
-    """Add the file name of feed position ``pos``, looked up in the one-row-per-file rank table."""
-    names = lines.select("_file_rank", F.col("feed_file").alias(file_col)).distinct()
+def with_first_file(
+    df: DataFrame, lines: DataFrame, pos: str, file_col: str = "first_file", files: DataFrame | None = None
+) -> DataFrame:
+    """Add the file name of feed position ``pos``, looked up in the one-row-per-file rank table.
+
+    ``files`` is that table (``file_order``); without it the table is taken
+    from ``lines``, which is cheap when the lines are a written table.
+    """
+    source = files if files is not None else lines.select("_file_rank", "feed_file").distinct()
+    names = source.select("_file_rank", F.col("feed_file").alias(file_col))
     ranked = df.withColumn("_file_rank", position_file_rank(pos))
     return join_small(ranked, names, ["_file_rank"], "left", spread=F.col(pos)).drop("_file_rank")
 
