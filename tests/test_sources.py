@@ -130,3 +130,11 @@ def test_csv_landing_stream_decodes_and_applies_each_file_once(spark):
     assert got == [(5, "Ana Lúcia", "a@x.com", "Olinda", True), (6, "Zé", None, None, False)]
     again = ingest.stream_raw_customers(spark, landing, state, files, raw, fmt="csv")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+
+
+def test_append_rows_adds_without_deduplication(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="append-"), "t")
+    rows = spark.createDataFrame([(1, "a")], "id long, v string")
+    warehouse.append_rows(rows, path)
+    warehouse.append_rows(rows, path)
+    assert spark.read.parquet(path).count() == 2
