@@ -15,9 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from ledgerline.operators.ordering import dense_ids, first_per_key, max_id
+from ledgerline.operators.ordering import dense_ids, first_per_key, hot_keys, key_runs, max_id, shift_within_key
 
 NEW = "new"
 CHANGED = "changed"
@@ -56,6 +55,7 @@ def classify_changes(
     key: str,
     tracked: str,
     position: str,
+    key_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Label each batch row ``new``, ``changed`` or ``unchanged`` against ``current``.
 
@@ -64,19 +64,31 @@ def classify_changes(
     the preceding element; a row is new when there is none, changed when its
     value differs (as exact text), else unchanged.  Only the tracked column
     counts.  Returns the batch rows with ``previous_<tracked>`` and ``change``.
+
+    ``key_rows`` (rows with a ``key`` column, such as the raw input with its
+    copies) is where hot keys are looked for; by default the batch itself.
     """
-    seq = _labelled_sequence(current, batch, key, tracked, position)
-    return seq.where(F.col("_src") == 1).drop("_src")
+    seq = _labelled_sequence(current, batch, key, tracked, position, key_rows)
+    return seq.where(F.col("_src") == 1).drop("_src", "_hot", "_run")
+
 
+def _labelled_sequence(
+    current: DataFrame, batch: DataFrame, key: str, tracked: str, position: str, key_rows: DataFrame | None
+) -> DataFrame:
+    """Stored current rows (``_src`` 0) then batch rows (``_src`` 1) per key, labelled.
 
-def _labelled_sequence(current: DataFrame, batch: DataFrame, key: str, tracked: str, position: str) -> DataFrame:
-    """Stored current rows (``_src`` 0) then batch rows (``_src`` 1) per key, labelled."""
+    When some keys are hot the rows carry ``_hot`` and ``_run`` (see
+    ``shift_within_key``): those keys are cut into runs of positions.
+    """
     prev_col = f"previous_{tracked}"
     stored = current.where(F.col(key).isNotNull()).withColumn("_src", F.lit(0))
     incoming = batch.where(F.col(key).isNotNull()).withColumn("_src", F.lit(1))
     seq = stored.unionByName(incoming, allowMissingColumns=True)
-    w = Window.partitionBy(key).orderBy("_src", position)
-    seq = seq.withColumn(prev_col, F.lag(tracked).over(w))
+    hot = hot_keys(incoming if key_rows is None else key_rows, key)
+    if hot is not None:
+        seq = key_runs(seq, key, hot, F.col(position), first=F.col("_src") == 0)
+    seq = shift_within_key(seq, key, ["_src", position], [tracked], "_prev", step=1)
+    seq = seq.withColumn(prev_col, F.col(f"_prev.{tracked}")).drop("_prev")
     return seq.withColumn(
         "change",
         F.when(F.col(prev_col).isNull(), F.lit(NEW))
@@ -95,11 +107,12 @@ def scd2_merge(
     id_buckets: Sequence[Column],
     id_order: Sequence[Column | str],
     as_of_col: str = "_as_of",
+    key_rows: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Type-2 merge of ``batch`` into ``history`` tracking one column.
 
     ``history`` has ``is_current``, ``valid_from`` and ``valid_to``; ``batch``
-    holds the value columns, ``key``, a sortable ``position`` and the load
+    holds the value columns, ``key``, a non-negative integer ``position`` and the load
     date of each row in ``as_of_col`` (constant for one load; per file when
     several loads are replayed in one pass).  Each new or changed row opens a
     version valid from its load date; the version it follows, stored or
@@ -108,23 +121,25 @@ def scd2_merge(
     key absent from the batch keeps its open version.  Versions with equal
     start and end dates are kept: two changes in one load.
 
-    Labelling and versioning share one shuffle on ``key``.  Returns
+    Labelling and versioning share one shuffle on ``key`` and run; a key
+    holding a large share of the rows is split into runs of positions.  Returns
     ``(merged_history, added_versions)``; added versions get fresh dense ids
-    above every stored id, numbered in batch order.
+    above every stored id, numbered in batch order.  ``key_rows`` is as for
+    ``classify_changes``.
     """
     is_live_keyed = F.col("is_current") & F.col(key).isNotNull()
     untouched = history.where(~is_live_keyed)
     current = history.where(is_live_keyed)
 
-    seq = _labelled_sequence(current, batch, key, tracked, position)
+    seq = _labelled_sequence(current, batch, key, tracked, position, key_rows)
     seq = seq.where((F.col("_src") == 0) | (F.col("change") != UNCHANGED))
-    w = Window.partitionBy(key).orderBy("_src", position)
-    seq = seq.withColumns(
-        {
-            "_next_from": F.lead(as_of_col).over(w),
-            "_has_next": F.lead(F.lit(True)).over(w).isNotNull(),
-        }
-    )
+    seq = shift_within_key(seq, key, ["_src", position], [as_of_col], "_next", step=-1)
+    seq = seq.withColumns({"_next_from": F.col(f"_next.{as_of_col}"), "_has_next": F.col("_next").isNotNull()})
+    if "_run" in seq.columns:
+        # Split keys add branches (run edges) under three readers (closed
+        # stored rows, new rows, their numbering); a checkpoint in the shared
+        # folder runs the windows once.
+        seq = seq.drop("_hot", "_run").checkpoint()
     ends = {
         "valid_to": F.when(F.col("_has_next"), F.col("_next_from")),
         "is_current": ~F.col("_has_next"),

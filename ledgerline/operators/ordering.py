@@ -75,3 +75,91 @@ def dense_ids(
 def max_id(df: DataFrame, col: str) -> Column:
     """The largest value of ``col`` in ``df`` (0 for an empty table), as a scalar subquery."""
     return df.select(F.coalesce(F.max(col), F.lit(0)).cast("bigint")).scalar()
+
+
+
+# Keys with at least this many rows are split into runs before a lag or lead.
+HOT_KEY_ROWS = 1 << 20
+# At most this many of the largest such keys are split (a broadcast of bounded size).
+MAX_HOT_KEYS = 10_000
+# Positions per run of a split key (the run is ``position >> RUN_BITS``).
+RUN_BITS = 16
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int | None = None) -> DataFrame | None:
+    """The largest keys of ``df`` holding ``min_rows`` rows or more, or ``None`` when none does.
+
+    The count per key is combined map-side and only the ``MAX_HOT_KEYS``
+    largest keys are kept, so the result has a fixed size bound: it is
+    brought to the driver and returned as a small table to broadcast.
+    Which keys are flagged only changes how ``shift_within_key`` splits
+    the work, never its result.
+    """
+    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    top = counts.where(F.col("_rows") >= min_rows).orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(key)
+    rows = top.collect()
+    if not rows:
+        return None
+    return df.sparkSession.createDataFrame(rows, top.schema).withColumn("_hot", F.lit(True))
+
+
+def key_runs(
+    df: DataFrame,
+    key: str,
+    hot: DataFrame,
+    position: Column,
+    first: Column | None = None,
+    bits: int | None = None,
+) -> DataFrame:
+    """``df`` with ``_hot`` (the key is in ``hot``) and ``_run``, the run of each row in its key.
+
+    An ordinary key is one run (0).  A hot key is cut into runs of ``2^bits``
+    positions: ``position`` is a non-negative integer that never decreases
+    along the key's order; rows with a null position take run -1 and rows
+    where ``first`` holds, which precede all others, run -2.
+    """
+    bits = RUN_BITS if bits is None else bits
+    flagged = df.join(F.broadcast(hot), key, "left").withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
+    split = F.coalesce(F.shiftright(position, bits), F.lit(-1))
+    if first is not None:
+        split = F.when(first, F.lit(-2)).otherwise(split)
+    return flagged.withColumn("_run", F.when(F.col("_hot"), split).otherwise(F.lit(0)).cast("bigint"))
+
+
+def shift_within_key(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    values: Sequence[str],
+    out: str,
+    step: int = 1,
+) -> DataFrame:
+    """Add ``out``: the ``values`` of the previous (``step`` 1) or next (-1) row of the key in ``order``.
+
+    ``order`` is a list of ascending columns (nulls first) that places every
+    row of a key uniquely.  ``out`` is a struct of ``values``, null when the
+    row has no neighbour in its key.  Without ``_run`` this is one ``lag`` or
+    ``lead`` window per key.  A key holding a third of all rows would then
+    be sorted by one task, so when ``df`` carries ``_hot`` and ``_run`` (see
+    ``hot_keys`` and ``key_runs``) the window works per key and run instead,
+    and the first (or last) row of each run takes the edge row of the
+    neighbouring run from a table with one row per run of a hot key.  Both
+    columns stay on the result, so a following shift reuses the partitioning.
+    """
+    if step not in (1, -1):
+        raise ValueError("step must be 1 (previous row) or -1 (next row)")
+    shift, other = (F.lag, F.lead) if step == 1 else (F.lead, F.lag)
+    carried = F.struct(*[F.col(v) for v in values])
+    if "_run" not in df.columns:
+        return df.withColumn(out, shift(carried).over(Window.partitionBy(key).orderBy(*order)))
+    within = Window.partitionBy(key, "_run").orderBy(*order)
+    shifted = df.withColumns(
+        {"_near": shift(carried).over(within), "_edge": other(F.lit(True)).over(within).isNull()}
+    )
+    # the last (or first) row of each run of a hot key, taken from the same windowed rows
+    edges = shifted.where(F.col("_hot") & F.col("_edge")).select(key, "_run", carried.alias("_value"))
+    across = shift("_value").over(Window.partitionBy(key).orderBy("_run"))
+    edges = edges.select(key, "_run", across.alias("_across"))
+    joined = shifted.join(edges, [key, "_run"], "left")
+    return joined.withColumn(out, F.coalesce(F.col("_near"), F.col("_across"))).drop("_near", "_edge", "_across")

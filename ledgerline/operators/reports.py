@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline.functions.status import DELIVERED, LATE
+from ledgerline.operators.ordering import hot_keys, key_runs, shift_within_key
 
 MONEY_TOTAL = "decimal(28,2)"
 
@@ -161,13 +162,24 @@ def weekly_top_customers_backfill(
 
 
 def status_transitions(history: DataFrame) -> DataFrame:
-    """Status changes per day: each keyed version after the first is one transition."""
+    """Status changes per day: each keyed version after the first is one transition.
+
+    Versions of an order follow ``(valid_from, sale_id)``; the previous one
+    is found per order key with ``shift_within_key``, so an order with a
+    very long history is split over several tasks.
+    """
     keyed = history.where(F.col("sale_key").isNotNull())
-    w = Window.partitionBy("sale_key").orderBy("valid_from", "sale_id")
-    steps = keyed.select(
+    days = F.greatest(F.coalesce(F.unix_date(F.col("valid_from")) + F.lit(1 << 20), F.lit(0)), F.lit(0))
+    ids = F.least(F.greatest(F.coalesce(F.col("sale_id"), F.lit(0)), F.lit(0)), F.lit((1 << 41) - 1))
+    position = F.shiftleft(days.cast("bigint"), 41).bitwiseOR(ids.cast("bigint"))
+    hot = hot_keys(keyed, "sale_key")
+    versions = keyed if hot is None else key_runs(keyed, "sale_key", hot, position)
+    steps = shift_within_key(versions, "sale_key", ["valid_from", "sale_id"], ["status"], "_prev").where(
+        F.col("_prev").isNotNull()
+    )
+    steps = steps.select(
         F.col("valid_from").alias("change_date"),
-        F.lag("status").over(w).alias("from_status"),
+        F.col("_prev.status").alias("from_status"),
         F.col("status").alias("to_status"),
-        F.row_number().over(w).alias("_n"),
-    ).where(F.col("_n") > 1)
+    )
     return steps.groupBy("change_date", "from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions"))

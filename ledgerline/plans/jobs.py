@@ -299,16 +299,22 @@ def _feed_batch(lines: DataFrame) -> DataFrame:
     ).withColumnRenamed("customer_ref", "customer_id")
 
 
+def _feed_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The order key of every landed feed row, copies included: a one-column scan to find hot keys."""
+    rows = _table(spark, folder, "feed_rows", optional=True)
+    return rows.select(F.col("sale_ref").cast("string").alias("sale_key"))
+
+
 def classify_sale_changes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Label each qualifying feed line new, changed or unchanged against the live history."""
     batch = _feed_batch(_lines(spark, folder))
     history = _table(spark, folder, "sale_history")
     current = history.where(F.col("is_current"))
-    labelled = classify_changes(current, batch, "sale_key", "status", "_pos")
+    labelled = classify_changes(current, batch, "sale_key", "status", "_pos", key_rows=_feed_keys(spark, folder))
     return labelled.select("feed_file", "line_no", "sale_key", "status", "previous_status", "change")
 
 
-def _merge_feed(history: DataFrame, batch: DataFrame) -> DataFrame:
+def _merge_feed(history: DataFrame, batch: DataFrame, key_rows: DataFrame) -> DataFrame:
     merged, _ = scd2_merge(
         history,
         batch,
@@ -318,6 +324,7 @@ def _merge_feed(history: DataFrame, batch: DataFrame) -> DataFrame:
         id_col="sale_id",
         id_buckets=position_buckets("_pos"),
         id_order=position_order("_pos"),
+        key_rows=key_rows,
     )
     return merged
 
@@ -325,7 +332,7 @@ def _merge_feed(history: DataFrame, batch: DataFrame) -> DataFrame:
 def scd2_merge_job(spark: SparkSession, folder: str, as_of: dt.date = calendar.FEED_RUN) -> DataFrame:
     """Type-2 merge of the whole feed into the history as of one load date; writes a new table."""
     batch = _feed_batch(_lines(spark, folder)).withColumn("_as_of", F.lit(as_of))
-    merged = _merge_feed(_table(spark, folder, "sale_history"), batch)
+    merged = _merge_feed(_table(spark, folder, "sale_history"), batch, _feed_keys(spark, folder))
     return warehouse.materialize(merged, f"{_run(spark, 'scd2_merge', folder, as_of)}/sale_history")
 
 
@@ -339,7 +346,7 @@ def replay_status_history_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = _lines(spark, folder).where(F.col("received_at").isNotNull())
     batch = _feed_batch(lines).withColumn("_as_of", F.to_date("received_at"))
-    merged = _merge_feed(_table(spark, folder, "sale_history"), batch)
+    merged = _merge_feed(_table(spark, folder, "sale_history"), batch, _feed_keys(spark, folder))
     return warehouse.materialize(merged, f"{_run(spark, 'replay_status_history', folder)}/sale_history")
 
 
