@@ -103,17 +103,29 @@ def raw_customer_candidates_job(spark: SparkSession, folder: str) -> DataFrame:
     return staging.raw_customer_candidates(_lines(spark, folder), _files(spark, folder)).drop("_pos")
 
 
+def _written_candidates(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """The feed's distinct customer tuples, written once in the run's folder.
+
+    The merges read them three or four times (first rows per email, null
+    emails, id numbering); reading the written table spares recomputing the
+    feed de-duplication for each and cuts the lineage there.
+    """
+    candidates = staging.raw_customer_candidates(_lines(spark, folder), _files(spark, folder))
+    return warehouse.materialize(candidates, f"{run}/candidates")
+
+
 def assign_customer_ids_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fresh dense raw ids for feed customers not yet staged."""
-    candidates = staging.raw_customer_candidates(_lines(spark, folder), _files(spark, folder))
+    candidates = _written_candidates(spark, folder, _run(spark, "assign_customer_ids", folder))
     return staging.assign_customer_ids(candidates, _table(spark, folder, "raw_customer_rows")).drop("_pos")
 
 
 def upsert_raw_customers_job(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the feed's customer tuples into the raw customers; writes the new table."""
-    candidates = staging.raw_customer_candidates(_lines(spark, folder), _files(spark, folder))
+    run = _run(spark, "upsert_raw_customers", folder)
+    candidates = _written_candidates(spark, folder, run)
     updated, _ = staging.upsert_raw_customers(_table(spark, folder, "raw_customer_rows"), candidates)
-    return warehouse.materialize(updated, f"{_run(spark, 'upsert_raw_customers', folder)}/raw_customer_rows")
+    return warehouse.materialize(updated, f"{run}/raw_customer_rows")
 
 
 def link_feed_emails_job(spark: SparkSession, folder: str) -> DataFrame:
