@@ -2,8 +2,8 @@
 
 The index stores where the benchmark's words stand in the documents.  Every benchmark
 window is looked up by its rarest word (counted over the whole corpus); the postings of
-its other words, shifted by their offset in the item, are intersected with the places
-found.  Full runs of a window are exact phrases; alignments with fewer words in place
+its next rarest word and then of all others, shifted by their offset in the item, are
+intersected with the places found.  Full runs of a window are exact phrases; alignments with fewer words in place
 are proximity matches.
 
 The postings, their shift and their intersection are joins on (document, place), so a
@@ -109,13 +109,14 @@ def phrase_matches(documents: DataFrame, items: DataFrame, window: int = 13) ->
     terms = Lookup(np.concatenate([*each, np.zeros(0, np.uint64)]))
     counts = term_counts(documents, terms)
     ids = [np.searchsorted(terms.hashes, x) for x in each]
-    rarest: set[tuple[int, int]] = set()
+    rarest: set[tuple[int, int, int]] = set()
     for item, x in enumerate(ids):
         for begin in range(max(0, len(x) - window) + 1 if len(x) else 0):
             span = x[begin : begin + window]
-            rarest.add((item, begin + int(np.lexsort((span, counts[span]))[0])))
-    seeds = np.array(sorted(rarest), np.int64).reshape(-1, 2)
-    seed_terms = np.array([ids[i][o] for i, o in seeds], np.int64)
+            order = np.lexsort((np.arange(len(span)), counts[span]))
+            rarest.add((item, begin + int(order[0]), begin + int(order[min(1, len(span) - 1)])))
+    seeds = np.array(sorted(rarest), np.int64).reshape(-1, 3)
+    seed_terms, next_terms = (np.array([ids[x[0]][x[k]] for x in seeds], np.int64) for k in (1, 2))
     anchors = np.zeros(len(terms.hashes), bool)
     anchors[seed_terms] = True
     index = positional_index(documents, terms, anchors, window - 1)
@@ -123,7 +124,15 @@ def phrase_matches(documents: DataFrame, items: DataFrame, window: int = 13) ->
     postings = index.select("id", "tag", F.explode(F.arrays_zip("terms", "places")).alias("at")).select(
         "id", "tag", F.col("at.terms").alias("term"), F.col("at.places").alias("place")
     )
-    starts = _table(spark, "term int, item int, offset int", term=seed_terms.astype(np.int32), item=seeds[:, 0].astype(np.int32), offset=seeds[:, 1].astype(np.int32))
+    starts = _table(
+        spark,
+        "term int, item int, offset int, next_term int, next_offset int",
+        term=seed_terms.astype(np.int32),
+        item=seeds[:, 0].astype(np.int32),
+        offset=seeds[:, 1].astype(np.int32),
+        next_term=next_terms.astype(np.int32),
+        next_offset=seeds[:, 2].astype(np.int32),
+    )
     spelled = _table(
         spark,
         "item int, offset int, term int, name string, length int",
@@ -135,7 +144,12 @@ def phrase_matches(documents: DataFrame, items: DataFrame, window: int = 13) ->
     )
     aligned = (
         postings.join(F.broadcast(starts), "term")
-        .select("id", "tag", "item", (F.col("place") - F.col("offset")).alias("shift"))
+        .select(
+            "id", "tag", "item", (F.col("place") - F.col("offset")).alias("shift"),
+            F.col("next_term").alias("term"), (F.col("place") - F.col("offset") + F.col("next_offset")).alias("place"),
+        )
+        .join(postings, ["id", "tag", "place", "term"], "left_semi")
+        .select("id", "tag", "item", "shift")
         .distinct()
     )
     matched = (
