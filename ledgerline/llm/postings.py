@@ -14,8 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.texts import mixed, ranges
+
 POSTINGS = "bucket int, ids binary, tags binary, counts binary, places binary, hashes binary"
-PLACES = "id long, tag int, places binary"
+POSTING_SCHEMA = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in ("ids", "tags", "counts", "places", "hashes"))])
+PLACES = "part int, ids binary, tags binary, counts binary, places binary"
 #: Text whose entries make up one bucket.
 BUCKET_BYTES = 12 << 20
 
@@ -51,19 +54,36 @@ def posting_rows(hashes: np.ndarray, owner: np.ndarray, places: np.ndarray, ids:
             columns, (k, pack(ids[who]), pack(tags[who]), pack(counts), pack(places[at].astype(np.uint32)), planes[at].T.tobytes()), strict=True
         ):
             column.append(value)
-    kinds = [pa.int32(), *[pa.binary()] * 5]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["bucket", "ids", "tags", "counts", "places", "hashes"])
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, POSTING_SCHEMA, strict=True)], schema=POSTING_SCHEMA)
+
+
+def _by_part(part: np.ndarray, ids: np.ndarray, tags: np.ndarray, counts: np.ndarray, places: np.ndarray) -> pa.Table:
+    """One row for each part, from lists that ascend by part."""
+    new = np.flatnonzero(np.r_[True, np.diff(part) != 0][: len(part)])
+    ends = np.r_[new[1:], len(part)][: len(new)]
+    place_ends = np.r_[0, np.cumsum(counts)]
+    packed = [
+        (int(part[a]), pack(ids[a:b]), pack(tags[a:b]), pack(counts[a:b].astype(np.uint32)), pack(places[place_ends[a] : place_ends[b]]))
+        for a, b in zip(new.tolist(), ends.tolist(), strict=True)
+    ]
+    columns = list(zip(*packed, strict=True)) or [()] * 5
+    kinds = [pa.int32(), *[pa.binary()] * 4]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["part", "ids", "tags", "counts", "places"])
 
 
-def chosen_places(postings: DataFrame, choose: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], width: int) -> DataFrame:
-    """``(id, tag, places)`` of the entries that ``choose`` picks within each bucket.
+def _column(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([*(unpack(x.as_buffer(), kind) for x in table.column(name)), np.zeros(0, kind)])
+
+
+def chosen_places(postings: DataFrame, choose: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], width: int, parts: int) -> DataFrame:
+    """The entries that ``choose`` picks within each bucket, packed by the part of their document.
 
     ``choose(hashes, order, places)`` gets all entries of a bucket, with ``order`` ascending by document and place.
     """
 
     def pick(group: pa.Table) -> pa.Table:
-        column = lambda name, kind: np.concatenate([unpack(x.as_buffer(), kind) for x in group.column(name)])
-        ids, tags, counts, places = column("ids", np.int64), column("tags", np.int32), column("counts", np.uint32), column("places", np.uint32)
+        ids, tags = _column(group, "ids", np.int64), _column(group, "tags", np.int32)
+        counts, places = _column(group, "counts", np.uint32), _column(group, "places", np.uint32)
         hashes = np.zeros(len(places), np.uint64)
         planes = hashes.view(np.uint8).reshape(-1, 8)
         planes[:, :width] = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8).reshape(width, -1).T for x in group.column("hashes")])
@@ -74,29 +94,37 @@ def chosen_places(postings: DataFrame, choose: Callable[[np.ndarray, np.ndarray,
         order = (np.repeat(rank, counts) << np.uint64(32)) | places
         kept = np.unique(order[choose(hashes, order, places)])
         who = (kept >> np.uint64(32)).astype(np.int64)
-        new = np.flatnonzero(np.r_[len(who) > 0, np.diff(who) != 0])
+        new = np.flatnonzero(np.r_[len(who) > 0, np.diff(who) != 0][: len(who)])
         first = by_id[np.flatnonzero(np.r_[True, ~same])][who[new]]
-        ends = np.r_[new[1:], len(who)]
-        place = (kept & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-        lists = [pack(place[a:b]) for a, b in zip(new.tolist(), ends.tolist(), strict=False)]
-        return pa.table([pa.array(ids[first]), pa.array(tags[first]), pa.array(lists, pa.binary())], ["id", "tag", "places"])
+        counts = np.diff(np.r_[new, len(who)])
+        part = tags[first] % parts
+        by_part = np.argsort(part, kind="stable")
+        at = ranges(new[by_part], counts[by_part])
+        place = (kept & np.uint64(0xFFFFFFFF)).astype(np.uint32)[at]
+        return _by_part(part[by_part], ids[first][by_part], tags[first][by_part], counts[by_part], place)
 
     return postings.groupBy("bucket").applyInArrow(pick, PLACES)
 
 
-def places_by_document(found: DataFrame) -> DataFrame:
-    """All places of a document in one row, as ``places array<binary>``; at most one entry for each of its words."""
-    return found.groupBy("id", "tag").agg(F.collect_list("places").alias("places"))
+class Places:
+    """The places found in one part, looked up by document."""
 
+    def __init__(self, found: pa.Table):
+        counts = _column(found, "counts", np.uint32)
+        key = np.repeat(self._keys(_column(found, "ids", np.int64), _column(found, "tags", np.int32)), counts)
+        order = np.argsort(key, kind="stable")
+        self.keys, self.places = key[order], _column(found, "places", np.uint32)[order].astype(np.int64)
 
-def place_lists(column: pa.Array, first: np.ndarray) -> np.ndarray:
-    """The places of a slice's documents as places in the whole slice."""
-    every = [
-        unpack(part, np.uint32).astype(np.int64) + begin
-        for parts, begin in zip(column.to_pylist(), first.tolist(), strict=False)
-        for part in parts or ()
-    ]
-    return np.concatenate([*every, np.zeros(0, np.int64)])
+    @staticmethod
+    def _keys(ids: np.ndarray, tags: np.ndarray) -> np.ndarray:
+        return mixed(mixed(ids.astype(np.int64).view(np.uint64)) + tags.astype(np.int64).view(np.uint64))
+
+    def of(self, rows: pa.RecordBatch, first: np.ndarray) -> np.ndarray:
+        """Places of a slice's documents, counted from the slice's first word; ``first`` is each document's."""
+        key = self._keys(rows.column("id").to_numpy(), rows.column("tag").to_numpy())
+        begin = np.searchsorted(self.keys, key)
+        count = np.searchsorted(self.keys, key, "right") - begin
+        return self.places[ranges(begin, count)] + np.repeat(first[: len(key)], count)
 
 
 Batches = Iterator[pa.RecordBatch]

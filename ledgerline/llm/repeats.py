@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.postings import POSTINGS, Batches, bucket_count, chosen_places, place_lists, places_by_document, posting_rows
-from ledgerline.llm.texts import NOT_SPACE, Slice, keyed, original_id, rolling_words, slices, word_hashes, words
+from ledgerline.llm.postings import POSTING_SCHEMA, POSTINGS, Batches, Places, bucket_count, chosen_places, posting_rows
+from ledgerline.llm.texts import NOT_SPACE, Slice, keyed, rolling_words, slices, word_hashes, words
 
 
 def _owners(first: np.ndarray, length: int, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -32,13 +32,12 @@ def _keys(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return part.rows.column("id").to_numpy(), part.rows.column("tag").to_numpy()
 
 
-def repeated_windows(texts: DataFrame, window: int = 20) -> DataFrame:
-    """``(id, tag, places)``: starts of the windows whose words also stand earlier, in a smaller id or further up.
+def repeated_windows(texts: DataFrame, buckets: int, window: int = 20) -> DataFrame:
+    """Packed starts of the windows whose words also stand earlier, in a smaller id or further up.
 
-    ``texts`` are ``(id, tag, text)``; ``window`` is an even number of words.
+    ``texts`` are keyed documents in ``buckets`` parts; ``window`` is an even number of words.
     """
     block = window // 2
-    buckets = bucket_count(texts)
 
     def probes(batches: Batches) -> Batches:
         for part in slices(batches):
@@ -55,65 +54,67 @@ def repeated_windows(texts: DataFrame, window: int = 20) -> DataFrame:
         blocks = np.add.reduceat((places[by_hash] % block == 0).astype(np.int64), begin)
         return by_hash[np.repeat((total > 1) & (blocks > 0), total)]
 
-    def windows(batches: Batches) -> Batches:
-        for part in slices(batches):
+    def windows(group: pa.Table, found_places: pa.Table) -> pa.Table:
+        places, rows = Places(found_places), []
+        for part in slices(group.to_batches()):
             found = words(part.data, part.start, NOT_SPACE)
             hit = np.zeros(len(found.begin) + 1, np.int64)
-            hit[place_lists(part.rows.column("places"), found.first) + 1] = 1
+            hit[places.of(part.rows, found.first) + 1] = 1
             hit = np.cumsum(hit)
             rolling = rolling_words(word_hashes(part.data, found), window)
             at, owner = _owners(found.first, window, len(rolling))
             near = hit[at + window - block + 1] > hit[at]
             at, owner = at[near], owner[near]
             if len(at):
-                yield posting_rows(rolling[at], owner, at - found.first[owner], *_keys(part), buckets, 8)
+                rows.append(posting_rows(rolling[at], owner, at - found.first[owner], *_keys(part), buckets, 8))
+        return pa.Table.from_batches(rows, POSTING_SCHEMA)
 
     def later(hashes: np.ndarray, order: np.ndarray, places: np.ndarray) -> np.ndarray:
         by_hash = np.lexsort((order, hashes))
         return by_hash[1:][np.diff(hashes[by_hash]) == 0]
 
-    found = places_by_document(chosen_places(texts.mapInArrow(probes, POSTINGS), hits, 3))
-    around = texts.join(found, ["id", "tag"], "left").mapInArrow(windows, POSTINGS)
-    return places_by_document(chosen_places(around, later, 8))
+    found = chosen_places(texts.select("id", "tag", "text").mapInArrow(probes, POSTINGS), hits, 3, buckets)
+    around = texts.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(windows, POSTINGS)
+    return chosen_places(around, later, 8, buckets)
 
 
 def cut_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
-    """``(id, tag, kept, n_words, n_removed)`` per document row: its text without repeated words.
+    """The documents without repeated words, with ``n_words`` and ``n_removed`` (columns of these names are replaced).
 
-    Windows are judged on the input.  What is left is joined by one space; a text that loses nothing stays as it is.
-    A null text has no words; texts under a window's length never repeat.
+    Windows are judged on the input.  What is left is joined by one space; a text that loses nothing stays as it is,
+    null included.  A null text has no words; texts under a window's length never repeat.
     """
-    texts = keyed(documents)
+    documents = documents.drop("n_words", "n_removed")
+    buckets = bucket_count(documents)
+    texts = keyed(documents, buckets)
 
-    def cut(batches: Batches) -> Batches:
-        for part in slices(batches):
+    def cut(group: pa.Table, found_places: pa.Table) -> pa.Table:
+        places, out = Places(found_places), []
+        for part in slices(group.to_batches()):
             found = words(part.data, part.start, NOT_SPACE)
             edge = np.zeros(len(found.begin) + window + 1, np.int64)
-            places = np.unique(place_lists(part.rows.column("places"), found.first))
-            edge[places] += 1
-            edge[places + window] -= 1
+            at = np.unique(places.of(part.rows, found.first))
+            edge[at] += 1
+            edge[at + window] -= 1
             gone = np.cumsum(edge)[: len(found.begin)] > 0
-            removed = np.add.reduceat(np.r_[gone, False], found.first[:-1]) * (np.diff(found.first) > 0)
-            kept = []
-            for row, n in enumerate(removed.tolist()):
+            removed = np.diff(np.r_[0, np.cumsum(gone)][found.first])
+            kept = part.rows.column("text").to_pylist()
+            for row in np.flatnonzero(removed).tolist():
                 text = part.data[part.start[row] : part.start[row + 1]].tobytes()
-                if n:
-                    at = np.flatnonzero(~gone[found.first[row] : found.first[row + 1]]) + found.first[row]
-                    begin, end = found.begin[at] - part.start[row], found.end[at] - part.start[row]
-                    text = b" ".join(text[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True))
-                kept.append(text)
-            yield pa.RecordBatch.from_arrays(
-                [part.rows.column("id"), part.rows.column("tag"), pa.array(kept, pa.binary()).cast(pa.string()), pa.array(np.diff(found.first)), pa.array(removed)],
-                ["id", "tag", "kept", "n_words", "n_removed"],
-            )
+                at = np.flatnonzero(~gone[found.first[row] : found.first[row + 1]]) + found.first[row]
+                begin, end = found.begin[at] - part.start[row], found.end[at] - part.start[row]
+                kept[row] = b" ".join(text[a:b] for a, b in zip(begin.tolist(), end.tolist(), strict=True)).decode()
+            columns = [part.rows.column("row"), pa.array(kept, pa.string()), pa.array(np.diff(found.first)), pa.array(removed)]
+            out.append(pa.RecordBatch.from_arrays(columns, ["row", "text", "n_words", "n_removed"]))
+        return pa.Table.from_batches(out)
 
-    return texts.join(repeated_windows(texts, window), ["id", "tag"], "left").mapInArrow(
-        cut, "id long, tag int, kept string, n_words long, n_removed long"
-    )
+    schema = texts.select("row", "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
+    done = texts.groupBy("part").cogroup(repeated_windows(texts, buckets, window).groupBy("part")).applyInArrow(cut, schema)
+    return done.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns], "n_words", "n_removed")
 
 
 def repeats_query(spark: SparkSession, folder: str) -> DataFrame:
     """Words removed from every document because 20 words in a row already stood earlier."""
-    cut = cut_repeats(spark.read.parquet(f"{folder}/documents.parquet"))
-    joined = F.array_join(F.filter(F.split("kept", r"[ \t-\r]+"), lambda w: w != ""), " ")
-    return cut.select(original_id(), "n_words", "n_removed", F.sha2(joined.cast("binary"), 256).alias("kept_sha256"))
+    cut = cut_repeats(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    joined = F.array_join(F.filter(F.split(F.coalesce("text", F.lit("")), r"[ \t-\r]+"), lambda w: w != ""), " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(joined.cast("binary"), 256).alias("kept_sha256"))

@@ -33,16 +33,18 @@ _STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _WORD_FACTORS = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def keyed(documents: DataFrame) -> DataFrame:
-    """``(id, tag, text)`` of documents: null ids and texts replaced, ``tag`` telling apart texts that share an id.
+def keyed(documents: DataFrame, parts: int = 0) -> DataFrame:
+    """``(id, tag, text)`` of documents: null ids replaced, ``tag`` telling apart texts that share an id.
 
-    Rows that repeat both id and text are one document; each keeps its own result row.
+    Rows that repeat both id and text are one document; each keeps its own result row.  With ``parts``, also
+    ``part``, which deals the documents out, and ``row`` with all their columns but the text.
     """
-    return documents.select(
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id"),
-        F.hash(F.coalesce("text", F.lit(""))).alias("tag"),
-        F.coalesce("text", F.lit("")).alias("text"),
-    )
+    number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
+    tag = F.hash(number, "text")
+    columns = [number.alias("id"), tag.alias("tag"), F.col("text")]
+    if parts:
+        columns += [F.pmod(tag, F.lit(parts)).alias("part"), F.struct(*[c for c in documents.columns if c != "text"]).alias("row")]
+    return documents.select(*columns)
 
 
 def original_id(column: str = "id") -> Column:
