@@ -75,6 +75,18 @@ def _column(table: pa.Table, name: str, kind: type) -> np.ndarray:
     return np.concatenate([*(unpack(x.as_buffer(), kind) for x in table.column(name)), np.zeros(0, kind)])
 
 
+def _hashes(group: pa.Table, width: int, n: int) -> np.ndarray:
+    hashes = np.zeros(n, np.uint64)
+    hashes.view(np.uint8).reshape(-1, 8)[:, :width] = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8).reshape(width, -1).T for x in group.column("hashes")])
+    return hashes
+
+
+def entries(group: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, id and tag of all entries of a bucket."""
+    counts = _column(group, "counts", np.uint32)
+    return _hashes(group, width, int(counts.sum())), np.repeat(_column(group, "ids", np.int64), counts), np.repeat(_column(group, "tags", np.int32), counts)
+
+
 def chosen_places(postings: DataFrame, choose: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray], width: int, parts: int) -> DataFrame:
     """The entries that ``choose`` picks within each bucket, packed by the part of their document.
 
@@ -84,9 +96,7 @@ def chosen_places(postings: DataFrame, choose: Callable[[np.ndarray, np.ndarray,
     def pick(group: pa.Table) -> pa.Table:
         ids, tags = _column(group, "ids", np.int64), _column(group, "tags", np.int32)
         counts, places = _column(group, "counts", np.uint32), _column(group, "places", np.uint32)
-        hashes = np.zeros(len(places), np.uint64)
-        planes = hashes.view(np.uint8).reshape(-1, 8)
-        planes[:, :width] = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8).reshape(width, -1).T for x in group.column("hashes")])
+        hashes = _hashes(group, width, len(places))
         by_id = np.lexsort((tags, ids))
         same = (np.diff(ids[by_id]) == 0) & (np.diff(tags[by_id]) == 0)
         rank = np.empty(len(ids), np.uint64)
