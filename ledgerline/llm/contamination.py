@@ -171,7 +171,7 @@ def phrase_matches(documents: DataFrame, items: DataFrame, window: int = 13) ->
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
-    """Per document: words, words inside benchmark windows, items found and whether the document is contaminated.
+    """Per document, by ``(id, tag)``: words, words inside benchmark windows, items found and whether the document is contaminated.
 
     Contaminated means that windows cover at least one in ``one_in`` words.  ``nearest`` is the largest part of
     one item whose words stand in place (0 where no rarest word does), the proximity match.  A null text has no
@@ -199,7 +199,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, window: i
         counts.join(per_document, ["id", "tag"], "left")
         .withColumn("n_hit", F.when(F.col("words_hit").isNull(), F.lit(0)).otherwise(n_hit).cast("bigint"))
         .select(
-            original_id(),
+            "id",
+            "tag",
             "n_words",
             "n_hit",
             F.size(items).cast("bigint").alias("n_items"),
@@ -212,4 +213,5 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, window: i
 
 def contamination_query(spark: SparkSession, folder: str) -> DataFrame:
     """Contamination of all documents by the benchmark, in windows of 13 words."""
-    return contaminated_documents(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    found = contaminated_documents(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select(original_id(), *found.columns[2:])

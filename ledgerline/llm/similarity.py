@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
 from ledgerline.llm.postings import POSTINGS, Batches, bucket_count, entries, posting_rows
-from ledgerline.llm.texts import _WORD_FACTORS, LOWER, NOT_SPACE, Slice, keyed, mixed, original_id, ranges, rolling_words, slices, word_hashes, words
+from ledgerline.llm.texts import _WORD_FACTORS, LOWER, NOT_SPACE, Slice, keyed, mixed, only, original_id, ranges, rolling_words, slices, word_hashes, words
 
 _SHINGLE = 5
 _GROUPS = 64  #: coordinates of a point
@@ -213,6 +213,13 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     return labelled.join(least, "label", "left").select("id", "tag", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
 
 
+def one_of_each_class(documents: DataFrame) -> DataFrame:
+    """The documents without near-duplicates: of each class the one with the smallest id stays."""
+    found = similar_documents(documents).groupBy("component_id", F.when(F.col("n_shingles") == 0, F.struct("id", "tag"))).agg(F.min(F.struct("id", "tag")).alias("kept"))
+    kept = only(documents, found.select("kept.*"), "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"])
+
+
 def similarity_query(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate classes of all documents."""
     found = similar_documents(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))

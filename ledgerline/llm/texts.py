@@ -52,6 +52,12 @@ def original_id(column: str = "id") -> Column:
     return F.when(F.col(column) != NO_ID, F.col(column)).alias("doc_id")
 
 
+def only(documents: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """The documents with (``left_semi``) or without (``left_anti``) a row of the keyed table ``found``."""
+    number = F.coalesce(documents["doc_id"].cast("bigint"), F.lit(NO_ID))
+    return documents.join(found.select("id", "tag"), (number == F.col("id")) & (F.hash(number, documents["text"]) == F.col("tag")), how)
+
+
 class Slice(NamedTuple):
     rows: pa.RecordBatch
     data: np.ndarray  #: the texts' bytes, end to end
