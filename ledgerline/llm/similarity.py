@@ -25,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.llm.postings import POSTINGS, Batches, bucket_count, entries, posting_rows
+from ledgerline.llm.postings import POSTINGS, Batches, bucket_count, entries, pack, posting_rows, unpack
 from ledgerline.llm.texts import _WORD_FACTORS, LOWER, NOT_SPACE, Slice, keyed, mixed, only, original_id, ranges, rolling_words, slices, word_hashes, words
 
 _SHINGLE = 5
 _GROUPS = 64  #: coordinates of a point
 _SKETCH = 1 << 20
-_DIRECT = 24  #: classes around one shingle that are paired directly
+_DIRECT = 8  #: classes around one shingle that are paired directly
 _BOX = 16
 
 
@@ -134,7 +134,7 @@ def _meetings(texts: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
             members = signature[at : at + n]
             if (name := _signature(members.view(np.uint64))) not in seen:
                 seen.add(name)
-                for centre in (0, n // 3, 2 * n // 3):
+                for centre in (0, n // 2):
                     a, b = np.r_[a, np.full(n, at + centre)], np.r_[b, np.arange(at, at + n)]
                     crowd = np.r_[crowd, np.full(n, name)]
         near = (4 * np.minimum(size[a], size[b]) >= 3 * np.maximum(size[a], size[b])) | (crowd != 0)
@@ -144,6 +144,25 @@ def _meetings(texts: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
     return texts.select("text").mapInArrow(rarest, POSTINGS).groupBy("bucket").applyInArrow(meet, "a long, b long, crowd long")
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """A set as 5 bytes a shingle, ascending, for exact overlaps up to one stray in 2**40 comparisons."""
+    return pack(np.sort(hashes & np.uint64((1 << 40) - 1)))[: 5 * len(hashes)]
+
+
+def _linked(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    each = {}
+    for signature, data in zip(sets.column("signature").to_pylist(), sets.column("shingles"), strict=True):
+        planes = np.frombuffer(data.as_buffer(), np.uint8)
+        each[signature] = unpack(planes.tobytes() + bytes(len(planes) // 5 * 3), np.uint64)
+    kept = []
+    for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist(), strict=True):
+        x, y = each[a], each[b]
+        both = np.sort(np.concatenate([x, y]))
+        shared = int((both[1:] == both[:-1]).sum())
+        kept.append(7 * shared >= 3 * len(both))
+    return pairs.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """``(id, tag, n_shingles, component_id)`` of all documents.
 
@@ -179,17 +198,16 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
     def sets(batches: Batches) -> Batches:
         for part in slices(batches):
-            each = [x.view(np.int64) for x in shingle_sets(part)]
-            yield pa.RecordBatch.from_arrays([part.rows.column("signature"), pa.array(each, pa.list_(pa.int64()))], ["signature", "shingles"])
+            yield pa.RecordBatch.from_arrays([part.rows.column("signature"), pa.array([_packed(x) for x in shingle_sets(part)], pa.binary())], ["signature", "shingles"])
 
     chosen = classes.join(wanted, "signature").select("signature", "first.id", "first.tag")
-    shingles = texts.join(chosen, ["id", "tag"]).select("signature", "text").mapInArrow(sets, "signature long, shingles array<long>")
-    shingles = shingles.dropDuplicates(["signature"]).checkpoint()
+    shingles = texts.join(chosen, ["id", "tag"]).select("signature", "text").mapInArrow(sets, "signature long, shingles binary").checkpoint()
 
     def verified(candidates: DataFrame) -> DataFrame:
-        shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-        both = F.size("a_shingles") + F.size("b_shingles")
-        return with_class(candidates, shingles).where(7 * shared >= 3 * both).select("a", "b")
+        """The links among candidate pairs; a class's set goes once to each task that holds a pair of it."""
+        dealt = candidates.withColumn("bucket", F.pmod(F.xxhash64("a"), F.lit(4 * buckets)))
+        needed = dealt.select((F.col("bucket") + 0).alias("task"), F.explode(F.array("a", "b")).alias("signature")).distinct().join(shingles, "signature")
+        return dealt.groupBy("bucket").cogroup(needed.groupBy("task")).applyInArrow(_linked, "a long, b long")
 
     links = verified(pairs).checkpoint()
     if crowds.limit(1).count():
@@ -197,15 +215,13 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
         def apart(group: pa.Table) -> pa.Table:
             signature, label = group.column("signature").to_numpy(), group.column("label").to_numpy()
-            if len(np.unique(label)) < 2:
-                return pa.table([pa.array([], pa.int64())] * 2, ["a", "b"])
             point = np.array(group.column("point").to_pylist(), np.int64)
             found = overlap_bound_pairs(point, group.column("n").to_numpy(), label)
             return pa.table([pa.array(signature[found[:, 0]]), pa.array(signature[found[:, 1]])], ["a", "b"])
 
-        named = crowds.join(points, "signature").join(labels.withColumnRenamed("node", "signature"), "signature", "left")
-        named = named.withColumn("label", F.coalesce("label", "signature"))
-        rest = named.groupBy("crowd").applyInArrow(apart, "a long, b long").distinct()
+        named = crowds.join(labels.withColumnRenamed("node", "signature"), "signature", "left").withColumn("label", F.coalesce("label", "signature"))
+        open_crowds = named.groupBy("crowd").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most").select("crowd")
+        rest = named.join(open_crowds, "crowd").join(points, "signature").groupBy("crowd").applyInArrow(apart, "a long, b long").distinct()
         links = links.unionByName(verified(rest)).checkpoint()
     labels = components(links).withColumnRenamed("node", "signature")
     labelled = described.join(labels, "signature", "left").withColumn("label", F.coalesce("label", "signature"))
