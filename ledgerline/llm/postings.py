@@ -41,17 +41,21 @@ def bucket_count(texts: DataFrame) -> int:
 def posting_rows(hashes: np.ndarray, owner: np.ndarray, places: np.ndarray, ids: np.ndarray, tags: np.ndarray, buckets: int, width: int) -> pa.RecordBatch:
     """Entries as one row for each bucket; ``owner`` ascends and numbers the documents, ``width`` bytes of a hash are kept."""
     bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    return keyed_rows(bucket, hashes.view(np.uint8).reshape(-1, 8)[:, :width], owner, places, ids, tags, buckets)
+
+
+def keyed_rows(bucket: np.ndarray, keys: np.ndarray, owner: np.ndarray, places: np.ndarray, ids: np.ndarray, tags: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """As ``posting_rows``, with given buckets and keys of any width, one row of bytes for each entry."""
     order = np.argsort(bucket.astype(np.uint32), kind="stable")
-    cut = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+    cut = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=bucket.dtype))
     columns: list[list] = [[] for _ in range(6)]
-    planes = hashes.view(np.uint8).reshape(-1, 8)[:, :width]
     for k in np.flatnonzero(np.diff(cut)).tolist():
         at = order[cut[k] : cut[k + 1]]
         new = np.flatnonzero(np.r_[True, np.diff(owner[at]) != 0])
         who = owner[at][new]
         counts = np.diff(np.r_[new, len(at)]).astype(np.uint32)
         for column, value in zip(
-            columns, (k, pack(ids[who]), pack(tags[who]), pack(counts), pack(places[at].astype(np.uint32)), planes[at].T.tobytes()), strict=True
+            columns, (k, pack(ids[who]), pack(tags[who]), pack(counts), pack(places[at].astype(np.uint32)), keys[at].T.tobytes()), strict=True
         ):
             column.append(value)
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, POSTING_SCHEMA, strict=True)], schema=POSTING_SCHEMA)
@@ -76,9 +80,10 @@ def _column(table: pa.Table, name: str, kind: type) -> np.ndarray:
 
 
 def _hashes(group: pa.Table, width: int, n: int) -> np.ndarray:
-    hashes = np.zeros(n, np.uint64)
-    hashes.view(np.uint8).reshape(-1, 8)[:, :width] = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8).reshape(width, -1).T for x in group.column("hashes")])
-    return hashes
+    """Keys as numbers, one column for every 8 bytes beyond the first."""
+    hashes = np.zeros((n, -(-width // 8)), np.uint64)
+    hashes.view(np.uint8)[:, :width] = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8).reshape(width, -1).T for x in group.column("hashes")])
+    return hashes[:, 0] if width <= 8 else hashes
 
 
 def entries(group: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
