@@ -29,7 +29,7 @@ from ledgerline.llm.postings import POSTINGS, Batches, bucket_count, entries, pa
 from ledgerline.llm.texts import _WORD_FACTORS, LOWER, NOT_SPACE, Slice, keyed, mixed, only, original_id, ranges, rolling_words, slices, word_hashes, words
 
 _SHINGLE = 5
-_GROUPS = 64  #: coordinates of a point
+_GROUPS = 256  #: coordinates of a point; unrelated texts of up to some 2500 words stay apart
 _SKETCH = 1 << 20
 _DIRECT = 8  #: classes around one shingle that are paired directly
 _BOX = 16
@@ -73,8 +73,8 @@ def _common(texts: DataFrame) -> np.ndarray:
     return np.packbits(total.reshape(-1) > 4 * total.mean() + 32)
 
 
-def overlap_bound_pairs(points: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Pairs of rows with different labels whose summed minima allow a similarity of 0.75, from an R-tree.
+def near_rows(points: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row with all rows whose summed minima allow a similarity of 0.75, from an R-tree.
 
     Two sets are that similar when 7 times their overlap is at least 3 times their summed sizes.
     """
@@ -83,7 +83,6 @@ def overlap_bound_pairs(points: np.ndarray, sizes: np.ndarray, labels: np.ndarra
     while len(levels[-1][1]) > _BOX:
         cut = np.arange(0, len(levels[-1][1]), _BOX)
         levels.append((np.maximum.reduceat(levels[-1][0], cut), np.minimum.reduceat(levels[-1][1], cut)))
-    out = []
     for row in order.tolist():
         at = np.arange(len(levels[-1][1]))
         for depth in range(len(levels) - 1, -1, -1):
@@ -92,10 +91,28 @@ def overlap_bound_pairs(points: np.ndarray, sizes: np.ndarray, labels: np.ndarra
             at = at[7 * shared >= 3 * (least + sizes[row])]
             if depth:
                 at = ranges(at * _BOX, np.minimum(_BOX, len(levels[depth - 1][1]) - at * _BOX))
-        other = order[at]
-        other = other[(other > row) & (labels[other] != labels[row])]
-        out.append(np.stack([np.full(len(other), row), other], 1))
-    return np.concatenate([*out, np.zeros((0, 2), np.int64)])
+        yield row, order[at]
+
+
+def _points(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.array(group.column("point").to_pylist(), np.int32), group.column("n").to_numpy()
+
+
+def _with_partner(group: pa.Table) -> pa.Table:
+    """The classes of a crowd that any other may be similar to."""
+    kept = [row for row, near in near_rows(*_points(group)) if len(near) > 1]
+    return group.select(["crowd", "signature"]).take(pa.array(kept, pa.int64()))
+
+
+def _apart(group: pa.Table) -> pa.Table:
+    """Pairs of a crowd that may be similar and hang together by no link yet."""
+    signature, label = group.column("signature").to_numpy(), group.column("label").to_numpy()
+    pairs = [np.zeros((0, 2), np.int64)]
+    for row, near in near_rows(*_points(group)):
+        near = near[(near > row) & (label[near] != label[row])]
+        pairs.append(np.stack([np.full(len(near), row), near], 1))
+    found = np.concatenate(pairs)
+    return pa.table([pa.array(signature[found[:, 0]]), pa.array(signature[found[:, 1]])], ["a", "b"])
 
 
 def _meetings(texts: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
@@ -175,7 +192,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     def describe(batches: Batches) -> Batches:
         for part in slices(batches):
             sets = list(shingle_sets(part))
-            points = [np.bincount((x >> np.uint64(58)).astype(np.int64), minlength=_GROUPS).astype(np.int32) for x in sets]
+            points = [np.bincount((x >> np.uint64(56)).astype(np.int64), minlength=_GROUPS).astype(np.int32) for x in sets]
             yield pa.RecordBatch.from_arrays(
                 [part.rows.column("id"), part.rows.column("tag"), pa.array([len(x) for x in sets], pa.int64()), pa.array([_signature(x) for x in sets], pa.int64()), pa.array(points, pa.list_(pa.int32()))],
                 ["id", "tag", "n", "signature", "point"],
@@ -193,7 +210,8 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
     overlap = "aggregate(zip_with(a_point, b_point, (x, y) -> least(x, y)), 0L, (s, x) -> s + x)"
     pairs = with_class(met.where("a <> b").select("a", "b").distinct(), points).where(f"7 * {overlap} >= 3 * (a_n + b_n)").select("a", "b").checkpoint()
-    crowds = met.where("crowd <> 0").select("crowd", F.col("b").alias("signature")).distinct()
+    crowds = met.where("crowd <> 0").select("crowd", F.col("b").alias("signature")).distinct().join(points, "signature")
+    crowds = crowds.groupBy("crowd").applyInArrow(_with_partner, "crowd long, signature long").checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("signature")).unionByName(crowds.select("signature")).distinct()
 
     def sets(batches: Batches) -> Batches:
@@ -213,15 +231,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     if crowds.limit(1).count():
         labels = components(links)
 
-        def apart(group: pa.Table) -> pa.Table:
-            signature, label = group.column("signature").to_numpy(), group.column("label").to_numpy()
-            point = np.array(group.column("point").to_pylist(), np.int64)
-            found = overlap_bound_pairs(point, group.column("n").to_numpy(), label)
-            return pa.table([pa.array(signature[found[:, 0]]), pa.array(signature[found[:, 1]])], ["a", "b"])
-
         named = crowds.join(labels.withColumnRenamed("node", "signature"), "signature", "left").withColumn("label", F.coalesce("label", "signature"))
         open_crowds = named.groupBy("crowd").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most").select("crowd")
-        rest = named.join(open_crowds, "crowd").join(points, "signature").groupBy("crowd").applyInArrow(apart, "a long, b long").distinct()
+        rest = named.join(open_crowds, "crowd").join(points, "signature").groupBy("crowd").applyInArrow(_apart, "a long, b long").distinct()
         links = links.unionByName(verified(rest)).checkpoint()
     labels = components(links).withColumnRenamed("node", "signature")
     labelled = described.join(labels, "signature", "left").withColumn("label", F.coalesce("label", "signature"))
