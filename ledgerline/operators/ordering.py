@@ -13,6 +13,7 @@ table of bucket counts is ordered as a whole.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def dense_ids(
 ) -> DataFrame:
     """Number the rows ``start + 1, start + 2, ...`` without gaps.
 
-    The global order is ``buckets`` (non-null values, compared in order) and
+    The global order is ``buckets`` (compared in order, nulls first) and
     then ``order`` inside a bucket, which must make every row's place unique.
     Callers choose buckets of bounded size, so each numbering task stays small
     and the single ordered step only sees one row per bucket.
@@ -66,9 +67,11 @@ def dense_ids(
     offsets = counts.select(*names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*names).orderBy(*order)
     ranked = tagged.withColumn("_rn", F.row_number().over(within))
-    numbered = ranked.join(offsets, names, "inner")
+    offsets = offsets.withColumnsRenamed({n: f"_of{n}" for n in names})
+    same = reduce(lambda a, b: a & b, [F.col(n).eqNullSafe(F.col(f"_of{n}")) for n in names])
+    numbered = ranked.join(offsets, same, "inner")
     return numbered.withColumn(id_col, (start + F.col("_offset") + F.col("_rn")).cast("bigint")).drop(
-        *names, "_offset", "_rn"
+        *names, *[f"_of{n}" for n in names], "_offset", "_rn"
     )
 
 

@@ -42,7 +42,8 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, job: str, folder: str, *params: object) -> str:
-    return warehouse.run_dir(spark, job, os.path.abspath(folder) if "://" not in folder else folder, *params)
+    """The run's folder: the same while the input stays as it is, so a stopped run resumes and a changed feed runs anew."""
+    return warehouse.run_dir(spark, job, os.path.abspath(folder) if "://" not in folder else folder, warehouse.input_state(spark, folder), *params)
 
 
 # --------------------------------------------------------------------------

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline.functions.parse import parse_amount
-from ledgerline.operators.joins import join_small
 from ledgerline.functions.text import null_token_to_null
 from ledgerline.sources.tables import require_columns
 
@@ -54,15 +53,16 @@ def file_order(feed_rows: DataFrame, feed_files: DataFrame) -> DataFrame:
 
     Files that landed without an entry in the arrival log rank after all
     logged ones.  The table has one row per file, so ranking it in a single
-    ordered window is cheap; every feed line joins it for its place, as a
-    broadcast when its measured size allows (see ``operators.joins``).
+    ordered window is cheap.  Every feed line joins it for its place; adaptive
+    execution broadcasts the table when its measured size allows and otherwise
+    splits a file that holds many lines.  The ranks are never cached, so files
+    that land during a session are ranked by the next query.
     """
     logged = file_arrivals(feed_files).select(F.col("file_name").alias("feed_file"), "received_at")
     landed = feed_rows.select("feed_file").distinct()
     files = logged.join(landed, "feed_file", "full_outer")
     rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("received_at"), F.asc("feed_file")))
-    # small (one row per file) and read by its size check and by the join: keep it in memory
-    return files.withColumn("_file_rank", rank.cast("bigint")).cache()
+    return files.withColumn("_file_rank", rank.cast("bigint"))
 
 
 def feed_lines(feed_rows: DataFrame, feed_files: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def feed_lines(feed_rows: DataFrame, feed_files: DataFrame) -> DataFrame:
     rows = require_columns(feed_rows, FEED_COLUMNS)
     lines = rows.distinct()
     order = file_order(rows, feed_files)
-    return join_small(lines, order, ["feed_file"], "left", spread=F.col("line_no")).withColumn(
+    return lines.join(order, "feed_file", "left").withColumn(
         POSITION, F.shiftleft(F.col("_file_rank"), LINE_BITS).bitwiseOR(F.col("line_no"))
     )
 
@@ -111,7 +111,7 @@ def with_first_file(
     source = files if files is not None else lines.select("_file_rank", "feed_file").distinct()
     names = source.select("_file_rank", F.col("feed_file").alias(file_col))
     ranked = df.withColumn("_file_rank", position_file_rank(pos))
-    return join_small(ranked, names, ["_file_rank"], "left", spread=F.col(pos)).drop("_file_rank")
+    return ranked.join(names, "_file_rank", "left").drop("_file_rank")
 
 
 def scan_feed(lines: DataFrame) -> DataFrame:
@@ -167,7 +167,8 @@ def csv_to_feed_rows(raw: DataFrame, feed_files: DataFrame, encoding: str = "ISO
     """Landed feed rows from CSV text read as ISO-8859-1 with ``_path`` and ``feed_file``.
 
     Each file's values are re-decoded by the charset its arrival log
-    declares (``encoding`` when the file is not logged); ``line_no`` counts
+    declares (``encoding`` when the file is not logged), written with or
+    without dashes; a charset that Spark cannot decode raises an error.  ``line_no`` counts
     records in file order with the header as line 1; the shop numbers are
     cast to integers (null when not a number).
     """
@@ -175,13 +176,14 @@ def csv_to_feed_rows(raw: DataFrame, feed_files: DataFrame, encoding: str = "ISO
     data_cols = [c for c in raw.columns if c not in ("_path", "feed_file", "_seq")]
     declared = file_arrivals(feed_files).select(F.col("file_name").alias("feed_file"), F.col("encoding").alias("_enc"))
     raw = raw.join(declared, "feed_file", "left").withColumn("_enc", F.coalesce(F.col("_enc"), F.lit(encoding)))
-    enc = F.upper(F.col("_enc"))
+    enc = F.regexp_replace(F.upper(F.col("_enc")), "[^A-Z0-9]", "")
+    unknown = F.raise_error(F.concat(F.lit("cannot decode feed files declared as "), F.col("_enc")))
     decoded = {}
     for c in data_cols:
-        expr = F.when(enc.isin("ISO-8859-1", "LATIN1", "LATIN-1"), F.col(c))
+        expr = F.when(enc.isin("ISO88591", "LATIN1"), F.col(c))
         for charset in ("UTF-8", "UTF-16", "UTF-16BE", "UTF-16LE", "US-ASCII"):
-            expr = expr.when(enc == charset, F.decode(F.encode(F.col(c), "ISO-8859-1"), charset))
-        decoded[c] = expr
+            expr = expr.when(enc == charset.replace("-", ""), F.decode(F.encode(F.col(c), "ISO-8859-1"), charset))
+        decoded[c] = expr.otherwise(unknown)
     rows = raw.withColumns(decoded)
     line = F.row_number().over(Window.partitionBy("_path").orderBy("_seq")) + 1
     rows = rows.withColumn("line_no", line.cast("bigint"))

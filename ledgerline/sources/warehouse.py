@@ -54,6 +54,26 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def input_state(spark: SparkSession, folder: str) -> str:
+    """A name for what ``folder`` holds now: it changes when a file is added, removed or rewritten."""
+    path, fs = _fs_path(spark, folder)
+    if not fs.exists(path):
+        return "empty"
+    files, seen = fs.listFiles(path, True), []
+    while files.hasNext():
+        file = files.next()
+        seen.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return run_key(*sorted(seen))
+
+
+def _next_attempt(spark: SparkSession, path: str) -> str:
+    attempt, target = 1, path
+    while path_exists(spark, target):
+        attempt += 1
+        target = f"{path}.attempt{attempt}"
+    return target
+
+
 def finished_version(spark: SparkSession, path: str) -> str | None:
     """The finished attempt of table folder ``path``, if any."""
     attempt = 1
@@ -77,11 +97,7 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     done = finished_version(spark, path)
     if done is not None:
         return spark.read.parquet(done)
-    attempt = 1
-    target = path
-    while path_exists(spark, target):
-        attempt += 1
-        target = f"{path}.attempt{attempt}"
+    target = _next_attempt(spark, path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -99,11 +115,14 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 
     ``single_file`` gathers the rows into one file and is meant for bounded
     reports such as a top ten.  Values are written as they are: no trimming,
-    and quotes inside values are doubled.
+    and quotes inside values are doubled.  A finished export is kept; beside a
+    half-written one the next attempt is written.  Returns the folder that holds the report.
     """
     spark = df.sparkSession
-    if is_finished(spark, path):
-        return path
+    done = finished_version(spark, path)
+    if done is not None:
+        return done
+    target = _next_attempt(spark, path)
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("errorifexists")
@@ -111,6 +130,6 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
+        .csv(target)
     )
-    return path
+    return target
