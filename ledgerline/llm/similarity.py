@@ -33,6 +33,7 @@ _GROUPS = 256  #: coordinates of a point; unrelated texts of up to some 2500 wor
 _SKETCH = 1 << 20
 _DIRECT = 8  #: classes around one shingle that are paired directly
 _BOX = 16
+_TASK_SHINGLES = 2_000_000  #: shingles of the corpus for each task that verifies pairs
 
 
 def shingle_sets(part: Slice) -> Iterator[np.ndarray]:
@@ -199,6 +200,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
             )
 
     described = texts.mapInArrow(describe, "id long, tag int, n long, signature long, point array<int>").checkpoint()
+    tasks = max(4, (described.agg(F.sum("n")).first()[0] or 0) // _TASK_SHINGLES)
     classes = described.where("n > 0").groupBy("signature").agg(F.min(F.struct("id", "tag", "n", "point")).alias("first"))
     points = classes.select("signature", "first.n", "first.point")
     met = _meetings(texts, _common(texts), buckets).distinct().checkpoint()
@@ -223,7 +225,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
     def verified(candidates: DataFrame) -> DataFrame:
         """The links among candidate pairs; a class's set goes once to each task that holds a pair of it."""
-        dealt = candidates.withColumn("bucket", F.pmod(F.xxhash64("a"), F.lit(4 * buckets)))
+        dealt = candidates.withColumn("bucket", F.pmod(F.xxhash64("a"), F.lit(tasks)))
         needed = dealt.select((F.col("bucket") + 0).alias("task"), F.explode(F.array("a", "b")).alias("signature")).distinct().join(shingles, "signature")
         return dealt.groupBy("bucket").cogroup(needed.groupBy("task")).applyInArrow(_linked, "a long, b long")
 

@@ -92,7 +92,6 @@ def _features(picked: list[list[bytes]], n_words: np.ndarray, model: ToxicityMod
     toxic, ordinary = _compressor(model.toxic), _compressor(model.ordinary)
     out = np.zeros((len(picked), 8))
     out[:, 0] = 1
-    out[:, 6] = np.log1p(n_words)
     for row, found in enumerate(picked):
         if not found:
             continue
@@ -104,7 +103,7 @@ def _features(picked: list[list[bytes]], n_words: np.ndarray, model: ToxicityMod
         total = sum(saved)
         saved.sort()
         out[row, 1:6] = saved[-1] / 5, saved[-2] / 5, max(share) * 5, np.log1p(max(0, total)), np.log1p(len(found))
-        out[row, 7] = total / len(found)
+        out[row, 6:] = np.log1p(n_words[row]), total / len(found)
     return out
 
 
