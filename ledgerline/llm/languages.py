@@ -118,7 +118,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
 def language_sample(documents: DataFrame, usable: Column, size: int = 4000, longest: int = 32_768) -> tuple[list[str], list[str]]:
     """At most ``size`` texts with a known language, picked by a hash of the id, of at most ``longest`` characters."""
     known = documents.where(usable & F.col("lang").isNotNull() & F.length("text").between(1, longest))
-    rows = known.select("text", "lang", F.xxhash64("doc_id").alias("at")).orderBy("at", "text").limit(size).collect()
+    at = F.xxhash64("doc_id").alias("at")
+    ids = known.select("doc_id", at).distinct().orderBy("at", "doc_id").limit(size)
+    rows = known.join(F.broadcast(ids), "doc_id").select("text", "lang", "at").collect()
+    rows.sort(key=lambda r: (r.at, r.text))
     return [r.text for r in rows], [r.lang for r in rows]
 
 
