@@ -74,43 +74,44 @@ def _common(texts: DataFrame) -> np.ndarray:
     return np.packbits(total.reshape(-1) > 4 * total.mean() + 32)
 
 
-def near_rows(points: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each row with all rows whose summed minima allow a similarity of 0.75, from an R-tree.
+def _overlap(points: np.ndarray, point: np.ndarray) -> np.ndarray:
+    return np.minimum(points, point).sum(1, dtype=np.int32).astype(np.int64)
+
+
+def near_rows(points: np.ndarray, sizes: np.ndarray, asked: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each asked row with all rows whose summed minima allow a similarity of 0.75, from an R-tree.
 
     Two sets are that similar when 7 times their overlap is at least 3 times their summed sizes.
+    The tree is searched for a box of asked rows at a time.
     """
     order = np.argsort(sizes, kind="stable")
     levels = [(points[order], sizes[order])]
     while len(levels[-1][1]) > _BOX:
         cut = np.arange(0, len(levels[-1][1]), _BOX)
         levels.append((np.maximum.reduceat(levels[-1][0], cut), np.minimum.reduceat(levels[-1][1], cut)))
-    for row in order.tolist():
-        at = np.arange(len(levels[-1][1]))
-        for depth in range(len(levels) - 1, -1, -1):
+    asked = asked[np.argsort(sizes[asked], kind="stable")]
+    for rows in np.split(asked, np.arange(_BOX, len(asked), _BOX)):
+        at = np.arange(len(levels[-1][1])) if len(rows) else rows
+        for depth in range(len(levels) - 1, 0, -1):
             high, least = levels[depth][0][at], levels[depth][1][at]
-            shared = np.minimum(high, points[row]).sum(1)
-            at = at[7 * shared >= 3 * (least + sizes[row])]
-            if depth:
-                at = ranges(at * _BOX, np.minimum(_BOX, len(levels[depth - 1][1]) - at * _BOX))
-        yield row, order[at]
-
-
-def _points(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return np.array(group.column("point").to_pylist(), np.int32), group.column("n").to_numpy()
-
-
-def _with_partner(group: pa.Table) -> pa.Table:
-    """The classes of a crowd that any other may be similar to."""
-    kept = [row for row, near in near_rows(*_points(group)) if len(near) > 1]
-    return group.select(["crowd", "signature"]).take(pa.array(kept, pa.int64()))
+            at = at[7 * _overlap(high, points[rows].max(0)) >= 3 * (least + sizes[rows].min())]
+            at = ranges(at * _BOX, np.minimum(_BOX, len(levels[depth - 1][1]) - at * _BOX))
+        near, size = levels[0][0][at], levels[0][1][at]
+        for row in rows.tolist():
+            yield row, order[at[7 * _overlap(near, points[row]) >= 3 * (size + sizes[row])]]
 
 
 def _apart(group: pa.Table) -> pa.Table:
-    """Pairs of a crowd that may be similar and hang together by no link yet."""
-    signature, label = group.column("signature").to_numpy(), group.column("label").to_numpy()
+    """Pairs of a crowd that may be similar and hang together by no link yet.
+
+    One of the two is always outside the crowd's largest class, so only such rows are searched for.
+    """
+    signature, (_, label) = group.column("signature").to_numpy(), np.unique(group.column("label").to_numpy(), return_inverse=True)
+    points = group.column("point").combine_chunks().flatten().to_numpy()
+    outside = label != np.bincount(label).argmax()
     pairs = [np.zeros((0, 2), np.int64)]
-    for row, near in near_rows(*_points(group)):
-        near = near[(near > row) & (label[near] != label[row])]
+    for row, near in near_rows(points.reshape(-1, _GROUPS), group.column("n").to_numpy(), np.flatnonzero(outside)):
+        near = near[(label[near] != label[row]) & (~outside[near] | (near > row))]
         pairs.append(np.stack([np.full(len(near), row), near], 1))
     found = np.concatenate(pairs)
     return pa.table([pa.array(signature[found[:, 0]]), pa.array(signature[found[:, 1]])], ["a", "b"])
@@ -212,30 +213,31 @@ def similar_documents(documents: DataFrame) -> DataFrame:
 
     overlap = "aggregate(zip_with(a_point, b_point, (x, y) -> least(x, y)), 0L, (s, x) -> s + x)"
     pairs = with_class(met.where("a <> b").select("a", "b").distinct(), points).where(f"7 * {overlap} >= 3 * (a_n + b_n)").select("a", "b").checkpoint()
-    crowds = met.where("crowd <> 0").select("crowd", F.col("b").alias("signature")).distinct().join(points, "signature")
-    crowds = crowds.groupBy("crowd").applyInArrow(_with_partner, "crowd long, signature long").checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("signature")).unionByName(crowds.select("signature")).distinct()
 
     def sets(batches: Batches) -> Batches:
         for part in slices(batches):
-            yield pa.RecordBatch.from_arrays([part.rows.column("signature"), pa.array([_packed(x) for x in shingle_sets(part)], pa.binary())], ["signature", "shingles"])
-
-    chosen = classes.join(wanted, "signature").select("signature", "first.id", "first.tag")
-    shingles = texts.join(chosen, ["id", "tag"]).select("signature", "text").mapInArrow(sets, "signature long, shingles binary").checkpoint()
+            shingles = pa.array([_packed(x) for x in shingle_sets(part)], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.rows.column("tasks"), part.rows.column("signature"), shingles], ["tasks", "signature", "shingles"])
 
     def verified(candidates: DataFrame) -> DataFrame:
-        """The links among candidate pairs; a class's set goes once to each task that holds a pair of it."""
-        dealt = candidates.withColumn("bucket", F.pmod(F.xxhash64("a"), F.lit(tasks)))
-        needed = dealt.select((F.col("bucket") + 0).alias("task"), F.explode(F.array("a", "b")).alias("signature")).distinct().join(shingles, "signature")
-        return dealt.groupBy("bucket").cogroup(needed.groupBy("task")).applyInArrow(_linked, "a long, b long")
+        """The links among candidate pairs; a class's set is made where its text is and goes once to each task that needs it.
+
+        Pairs are dealt by ``b``: in a crowd, that is the member and not the centre that all members share.
+        """
+        dealt = candidates.withColumn("bucket", F.pmod(F.xxhash64("b"), F.lit(tasks)))
+        needed = dealt.select("bucket", F.explode(F.array("a", "b")).alias("signature")).groupBy("signature").agg(F.collect_set("bucket").alias("tasks"))
+        chosen = classes.join(needed, "signature").select("signature", "first.id", "first.tag", "tasks")
+        made = texts.join(chosen, ["id", "tag"]).select("signature", "tasks", "text").mapInArrow(sets, "tasks array<long>, signature long, shingles binary")
+        made = made.select(F.explode("tasks").alias("task"), "signature", "shingles")
+        return dealt.groupBy("bucket").cogroup(made.groupBy("task")).applyInArrow(_linked, "a long, b long")
 
     links = verified(pairs).checkpoint()
+    crowds = met.where("crowd <> 0").select("crowd", F.col("b").alias("signature")).distinct()
     if crowds.limit(1).count():
-        labels = components(links)
-
-        named = crowds.join(labels.withColumnRenamed("node", "signature"), "signature", "left").withColumn("label", F.coalesce("label", "signature"))
+        labels = components(links).withColumnRenamed("node", "signature")
+        named = crowds.join(labels, "signature", "left").withColumn("label", F.coalesce("label", "signature"))
         open_crowds = named.groupBy("crowd").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most").select("crowd")
-        rest = named.join(open_crowds, "crowd").join(points, "signature").groupBy("crowd").applyInArrow(_apart, "a long, b long").distinct()
+        rest = named.join(open_crowds, "crowd").join(points, "signature").groupBy("crowd").applyInArrow(_apart, "a long, b long").distinct().checkpoint()
         links = links.unionByName(verified(rest)).checkpoint()
     labels = components(links).withColumnRenamed("node", "signature")
     labelled = described.join(labels, "signature", "left").withColumn("label", F.coalesce("label", "signature"))
