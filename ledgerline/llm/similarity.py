@@ -118,7 +118,10 @@ def _apart(group: pa.Table) -> pa.Table:
 
 
 def _meetings(texts: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
-    """``(a, b, crowd)``: classes that share a rare shingle; in a crowd of many, ``b`` is one of a few members."""
+    """``(a, b, crowd, near)``: classes that share a rare shingle, ``near`` when their sizes allow a link.
+
+    In a crowd of many, ``a`` is one of two centres and ``b`` any member.
+    """
 
     def rarest(batches: Batches) -> Batches:
         last = np.unpackbits(common)
@@ -156,11 +159,11 @@ def _meetings(texts: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
                 for centre in (0, n // 2):
                     a, b = np.r_[a, np.full(n, at + centre)], np.r_[b, np.arange(at, at + n)]
                     crowd = np.r_[crowd, np.full(n, name)]
-        near = (4 * np.minimum(size[a], size[b]) >= 3 * np.maximum(size[a], size[b])) | (crowd != 0)
-        pairs = np.unique(np.stack([signature[a], signature[b], crowd], 1)[near], axis=0)
-        return pa.table([pa.array(pairs[:, k]) for k in range(3)], ["a", "b", "crowd"])
+        near = 4 * np.minimum(size[a], size[b]).astype(np.int64) >= 3 * np.maximum(size[a], size[b]).astype(np.int64)
+        pairs = np.unique(np.stack([signature[a], signature[b], crowd, near], 1)[near | (crowd != 0)], axis=0)
+        return pa.table([pa.array(pairs[:, k]) for k in range(4)], ["a", "b", "crowd", "near"])
 
-    return texts.select("text").mapInArrow(rarest, POSTINGS).groupBy("bucket").applyInArrow(meet, "a long, b long, crowd long")
+    return texts.select("text").mapInArrow(rarest, POSTINGS).groupBy("bucket").applyInArrow(meet, "a long, b long, crowd long, near long")
 
 
 def _packed(hashes: np.ndarray) -> bytes:
@@ -212,7 +215,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         return pairs
 
     overlap = "aggregate(zip_with(a_point, b_point, (x, y) -> least(x, y)), 0L, (s, x) -> s + x)"
-    pairs = with_class(met.where("a <> b").select("a", "b").distinct(), points).where(f"7 * {overlap} >= 3 * (a_n + b_n)").select("a", "b").checkpoint()
+    pairs = with_class(met.where("a <> b and near = 1").select("a", "b").distinct(), points).where(f"7 * {overlap} >= 3 * (a_n + b_n)").select("a", "b").checkpoint()
 
     def sets(batches: Batches) -> Batches:
         for part in slices(batches):
@@ -231,14 +234,19 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         made = made.select(F.explode("tasks").alias("task"), "signature", "shingles")
         return dealt.groupBy("bucket").cogroup(made.groupBy("task")).applyInArrow(_linked, "a long, b long")
 
-    links = verified(pairs).checkpoint()
+    # One pair for each class ties most groups together; the others matter only where they would join two groups.
+    ties = pairs.groupBy("b").agg(F.min("a").alias("a"))
+    links = verified(ties).checkpoint()
+    labels = components(links).withColumnRenamed("node", "signature")
+    rest = pairs.join(ties, ["a", "b"], "left_anti")
+    for side in ("a", "b"):
+        rest = rest.join(labels.select(F.col("signature").alias(side), F.col("label").alias(f"{side}_label")), side, "left")
+    rest = rest.where("coalesce(a_label, a) <> coalesce(b_label, b)").select("a", "b")
     crowds = met.where("crowd <> 0").select("crowd", F.col("b").alias("signature")).distinct()
-    if crowds.limit(1).count():
-        labels = components(links).withColumnRenamed("node", "signature")
-        named = crowds.join(labels, "signature", "left").withColumn("label", F.coalesce("label", "signature"))
-        open_crowds = named.groupBy("crowd").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most").select("crowd")
-        rest = named.join(open_crowds, "crowd").join(points, "signature").groupBy("crowd").applyInArrow(_apart, "a long, b long").distinct().checkpoint()
-        links = links.unionByName(verified(rest)).checkpoint()
+    named = crowds.join(labels, "signature", "left").withColumn("label", F.coalesce("label", "signature"))
+    open_crowds = named.groupBy("crowd").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most").select("crowd")
+    apart = named.join(open_crowds, "crowd").join(points, "signature").groupBy("crowd").applyInArrow(_apart, "a long, b long")
+    links = links.unionByName(verified(rest.unionByName(apart).distinct().checkpoint())).checkpoint()
     labels = components(links).withColumnRenamed("node", "signature")
     labelled = described.join(labels, "signature", "left").withColumn("label", F.coalesce("label", "signature"))
     least = labelled.where("n > 0").groupBy("label").agg(F.min("id").alias("component_id"))
