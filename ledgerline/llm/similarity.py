@@ -237,16 +237,18 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     # One pair for each class ties most groups together; the others matter only where they would join two groups.
     ties = pairs.groupBy("b").agg(F.min("a").alias("a"))
     links = verified(ties).checkpoint()
-    labels = components(links).withColumnRenamed("node", "signature")
+    labels = components(links)
     rest = pairs.join(ties, ["a", "b"], "left_anti")
     for side in ("a", "b"):
-        rest = rest.join(labels.select(F.col("signature").alias(side), F.col("label").alias(f"{side}_label")), side, "left")
-    rest = rest.where("coalesce(a_label, a) <> coalesce(b_label, b)").select("a", "b")
+        rest = rest.join(labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label")), side, "left")
+    rest = rest.where("coalesce(a_label, a) <> coalesce(b_label, b)").select("a", "b").checkpoint()
+    links = links.unionByName(verified(rest)).checkpoint()
+    labels = components(links).withColumnRenamed("node", "signature")
     crowds = met.where("crowd <> 0").select("crowd", F.col("b").alias("signature")).distinct()
     named = crowds.join(labels, "signature", "left").withColumn("label", F.coalesce("label", "signature"))
     open_crowds = named.groupBy("crowd").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most").select("crowd")
     apart = named.join(open_crowds, "crowd").join(points, "signature").groupBy("crowd").applyInArrow(_apart, "a long, b long")
-    links = links.unionByName(verified(rest.unionByName(apart).distinct().checkpoint())).checkpoint()
+    links = links.unionByName(verified(apart.distinct().checkpoint())).checkpoint()
     labels = components(links).withColumnRenamed("node", "signature")
     labelled = described.join(labels, "signature", "left").withColumn("label", F.coalesce("label", "signature"))
     least = labelled.where("n > 0").groupBy("label").agg(F.min("id").alias("component_id"))
