@@ -31,26 +31,22 @@ def winnowed(entries: str, window: int = 8) -> Column:
 
 
 def hashes(entries: str) -> Column:
-    return F.expr(f"array_distinct(transform({entries}, x -> shiftright(x, 32)))")
+    """The hash of every kept run, in text order."""
+    return F.expr(f"transform({entries}, x -> int(shiftright(x, 32)))")
 
 
 def places(entries: str) -> Column:
     """First word of every kept run, from 0."""
-    return F.expr(f"transform({entries}, x -> {_PLACES}L - (x & {_PLACES}L))")
-
-
-def fingerprint(marks: str, size: int = 32) -> Column:
-    """The ``size`` smallest hashes in hexadecimal."""
-    return F.expr(f"array_join(transform(slice(array_sort({marks}), 1, {size}), x -> lpad(hex(x), 8, '0')), '')")
+    return F.expr(f"transform({entries}, x -> int({_PLACES}L - (x & {_PLACES}L)))")
 
 
 def likeness(a: str, b: str) -> Column:
-    """Twice the shared hashes over all hashes of both, from 0 to 1."""
-    return 2 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
+    """Twice the shared hashes over all different hashes of both, from 0 to 1."""
+    return 2 * F.size(F.array_intersect(a, b)) / (F.size(F.array_distinct(a)) + F.size(F.array_distinct(b)))
 
 
 def with_next(texts: DataFrame) -> DataFrame:
-    """Keyed documents with the text and hashes of the next id (after the last, of the first).
+    """Keyed documents with the text and fingerprint of the next id (after the last, of the first).
 
     The ids are cut at their quantiles into ranges, each ordered on its own; the first document of a range is
     lent to the range before it.
@@ -65,29 +61,36 @@ def with_next(texts: DataFrame) -> DataFrame:
     lent = ranges.select("first.id", "first.tag", before.alias("before"))
     borrowed = dealt.join(F.broadcast(lent), ["id", "tag"]).withColumn("bucket", F.col("before")).withColumn("lent", F.lit(1)).drop("before")
     order = Window.partitionBy("bucket").orderBy("lent", "id", "tag")
-    after = [F.lead(c).over(order).alias(f"next_{c}") for c in ("text", "marks")]
+    after = [F.lead(c).over(order).alias(f"next_{c}") for c in ("text", "fingerprint")]
     return dealt.unionByName(borrowed).select("*", *after).where("lent = 0")
 
 
+def with_fingerprint(texts: DataFrame, text: str, name: str) -> DataFrame:
+    """``name`` has all kept hashes of the column ``text``, ``name_places`` the first word of each."""
+    kept = texts.withColumn("entries", gram_entries(text)).withColumn("entries", winnowed("entries"))
+    return kept.withColumn(name, hashes("entries")).withColumn(f"{name}_places", places("entries")).drop("entries")
+
+
 def compared_fingerprints(documents: DataFrame) -> DataFrame:
     """Per document its fingerprint, that of a text whose second half comes from the next document, and likenesses.
 
-    Null texts count as empty.  Rows that share an id are ordered by a hash of their text.
+    A fingerprint is every kept hash in text order, with its place.  Null texts count as empty.  Rows that share
+    an id are ordered by a hash of their text.
     """
     texts = keyed(documents).withColumn("text", F.coalesce("text", F.lit("")))
-    marked = texts.withColumn("entries", gram_entries("text")).withColumn("entries", winnowed("entries")).withColumn("marks", hashes("entries")).drop("entries")
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    both = with_next(marked).withColumn("edited", edited).withColumn("entries", gram_entries("edited"))
-    both = both.withColumn("entries", winnowed("entries")).withColumn("edited_marks", hashes("entries"))
-    return both.select(
+    both = with_next(with_fingerprint(texts, "text", "fingerprint")).withColumn("edited", edited)
+    return with_fingerprint(both, "edited", "edited_fingerprint").select(
         original_id(),
         F.length("text").cast("bigint").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        fingerprint("marks").alias("fingerprint"),
-        fingerprint("edited_marks").alias("edited_fingerprint"),
-        likeness("marks", "edited_marks").alias("near_edited"),
-        likeness("marks", "next_marks").alias("near_next"),
+        "fingerprint",
+        "fingerprint_places",
+        "edited_fingerprint",
+        "edited_fingerprint_places",
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness("fingerprint", "next_fingerprint").alias("near_next"),
     )
 
 

@@ -180,6 +180,21 @@ def test_fingerprints(documents):
         assert prints.setdefault(text, got[i].fingerprint) == got[i].fingerprint
 
 
+def test_twelve_shared_words_share_a_hash(spark):
+    words = lambda name, n: [f"{name}{k}" for k in range(n)]
+    shared = words("same", 12)
+    rows = [(k, " ".join(words(f"a{k}_", 700 + k) + shared + words(f"b{k}_", 900))) for k in range(9)]
+    got = {r.doc_id: r for r in compared_fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, r in got.items():
+        places = set(r.fingerprint_places)
+        assert all(places & set(range(i, i + 8)) for i in range(len(rows[k][1].split()) - 11))
+        after = got[(k + 1) % 9]
+        at, other = (dict(zip(x.fingerprint, x.fingerprint_places, strict=True)) for x in (r, after))
+        common = at.keys() & other.keys()
+        assert common and all(at[h] - (700 + k) == other[h] - (700 + after.doc_id) for h in common)
+        assert r.near_next == 2 * len(common) / (len(at) + len(other))
+
+
 def test_tool_calls(spark):
     # made-up tool traffic
     tools = {"find": {"properties": {"q": {"type": "string"}}, "required": ["q"]}}
