@@ -1,62 +1,59 @@
 """Documents interleaved by source to target weights, with Pfair scheduling.
 
-A source's documents are dealt into blocks of about equal text.  Block k of a source with
-weight w may start at slot floor(k / w) and must be placed before slot ceil((k + 1) / w);
-among the released blocks the one with the earliest deadline comes first.  At every slot each
-source is then less than one block away from its exact share.
+A source's text, in an order given by a hash, is cut into blocks of equal length; a document
+belongs to the block it begins in.  Block k of a source with weight w may start at slot
+floor(k / w) and must be placed before slot ceil((k + 1) / w); among the released blocks the
+one with the earliest deadline comes first.  At every slot each source is then less than one
+block away from its exact share.
 
-Weights are whole parts of a period, so the schedule repeats: one period's slots are worked
-out per phase, and every document finds its slot by arithmetic.  A phase ends when a source
+Weights are exact fractions, so no error adds up over a long corpus.  A phase ends when a source
 runs out; the others go on with their weights in proportion, so every document is placed once.
+The slots are worked out on the driver, at three numbers a block.
 """
 
 from __future__ import annotations
 
-import json
+from array import array
+from fractions import Fraction
+from heapq import heappop, heappush
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-_PHASES = "array<struct<source:string,phases:array<struct<first:bigint,start:bigint,share:bigint,slots:array<bigint>>>>>"
+#: Parts of a source whose running text length is summed on its own.
+_PARTS = 1024
 
 
-def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Weights as whole parts of the period, at least one each, by largest remainders."""
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {k: spare * w / total for k, w in weights.items()}
-    shares = {k: 1 + int(x) for k, x in exact.items()}
-    for k in sorted(exact, key=lambda k: (int(exact[k]) - exact[k], k))[: period - sum(shares.values())]:
-        shares[k] += 1
-    return shares
-
-
-def earliest_deadline_slots(shares: dict[str, int], period: int) -> dict[str, list[int]]:
-    """The slots of each source's blocks within one period."""
-    slots: dict[str, list[int]] = {k: [] for k in shares}
-    for slot in range(period):
-        released = [(-(-(len(slots[k]) + 1) * period // n), k) for k, n in shares.items() if len(slots[k]) * period // n <= slot and len(slots[k]) < n]
-        slots[min(released)[1]].append(slot)
-    return slots
-
-
-def schedule(blocks: dict[str, int], weights: dict[str, float], period: int) -> dict[str, list[dict]]:
-    """Each source's phases: first block, first slot, share of the period and the slots within it."""
-    period = max(period, 2 * len(blocks))
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, np.ndarray]:
+    """Slot, release and deadline of each source's blocks, one row a block."""
     left, start = {k: n for k, n in blocks.items() if n > 0}, 0
-    phases: dict[str, list[dict]] = {k: [] for k in blocks}
+    placed = {k: array("q") for k in blocks}
     while left:
-        active = {k: weights.get(k, 0.0) for k in left if weights.get(k, 0.0) > 0} or dict.fromkeys(left, 1.0)
-        shares = whole_shares(active, period)
-        slots = earliest_deadline_slots(shares, period)
-        length = min((left[k] - 1) // n * period + slots[k][(left[k] - 1) % n] for k, n in shares.items()) + 1
-        for k, n in shares.items():
-            phases[k].append({"first": blocks[k] - left[k], "start": start, "share": n, "slots": slots[k]})
-            left[k] -= length // period * n + sum(s < length % period for s in slots[k])
-        left, start = {k: n for k, n in left.items() if n}, start + length
-    return phases
-
-
-def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, block_chars: int = 65_536, period: int = 1000) -> DataFrame:
+        active = {k: Fraction(str(weights[k])) for k in left if weights.get(k, 0) > 0} or dict.fromkeys(left, Fraction(1))
+        total = sum(active.values())
+        steps = {k: (total / w).as_integer_ratio() for k, w in active.items()}
+        turns, waiting, ready, slot = dict.fromkeys(active, 0), [(0, k) for k in sorted(active)], [], 0
+        while True:
+            while waiting and waiting[0][0] <= slot:
+                release, k = heappop(waiting)
+                up, down = steps[k]
+                heappush(ready, (-(-(turns[k] + 1) * up // down), k, release))
+            deadline, k, release = heappop(ready)
+            placed[k].extend((start + slot, start + release, start + deadline))
+            slot, turns[k], left[k] = slot + 1, turns[k] + 1, left[k] - 1
+            if not left[k]:
+                del left[k]
+                break
+            up, down = steps[k]
+            heappush(waiting, (turns[k] * up // down, k))
+        start += slot
+    return {k: np.array(x, np.int64).reshape(-1, 3) for k, x in placed.items()}
+
+
+def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, block_chars: int = 65_536) -> DataFrame:
     """The documents in mixed order, with ``mix_slot``, ``mix_release`` and ``mix_deadline`` (replaced if present).
 
     ``weights`` are by source; by default they follow the square root of a source's text.  Sources without a
@@ -65,27 +62,39 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
     """
     spark = documents.sparkSession
     documents = documents.drop("mix_slot", "mix_release", "mix_deadline")
-    source = F.coalesce(F.col("source").cast("string"), F.lit(""))
-    sizes = documents.groupBy(source.alias("source")).agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 1).alias("chars")).collect()
-    blocks = {r.source: -(-r.chars // block_chars) for r in sizes}
+    order = F.xxhash64("doc_id", "text")
+    dealt = documents.select(
+        "*",
+        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("_source"),
+        order.alias("_order"),
+        F.pmod(order, F.lit(_PARTS)).cast("int").alias("_part"),
+        (F.coalesce(F.length("text"), F.lit(0)) + 1).cast("bigint").alias("_chars"),
+    )
+    sizes: dict[str, list[tuple[int, int]]] = {}
+    for source, part, chars in dealt.groupBy("_source", "_part").agg(F.sum("_chars")).orderBy("_source", "_part").collect():
+        sizes.setdefault(source, []).append((part, chars))
+    totals = {k: sum(n for _, n in x) for k, x in sizes.items()}
     if weights is None:
-        weights = {r.source: r.chars**0.5 for r in sizes}
-    period = max(period, 2 * len(blocks))
-    phases = [{"source": k, "phases": p} for k, p in schedule(blocks, weights, period).items()]
-    table = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(phases)), _PHASES)))
-    counts = spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(blocks)), "map<string,bigint>")).alias("source", "blocks"))
-    plan = table.join(counts, "source").select(F.struct("source", "phases", "blocks").alias("_plan"))
-
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.col("_plan.blocks"))
-    phase = F.element_at(F.filter("_plan.phases", lambda p: p["first"] <= F.col("_block")), -1)
-    turn, share = F.col("_block") - F.col("_phase.first"), F.col("_phase.share")
+        weights = {k: n**0.5 for k, n in totals.items()}
+    slots = schedule({k: -(-n // block_chars) for k, n in totals.items()}, weights)
+    begins = [(k, part, at) for k, x in sizes.items() for (part, _), at in zip(x, accumulate((n for _, n in x), initial=0), strict=False)]
+    parts = pa.table({n: pa.array([b[i] for b in begins], t) for i, (n, t) in enumerate([("_source", pa.string()), ("_part", pa.int32()), ("_begin", pa.int64())])})
+    rows = np.concatenate([np.zeros((0, 3), np.int64), *slots.values()])
+    blocks = pa.table(
+        {
+            "_source": pa.array(np.repeat(np.array([*slots], object), [len(x) for x in slots.values()]), pa.string()),
+            "_block": np.concatenate([np.zeros(0, np.int64), *(np.arange(len(x)) for x in slots.values())]),
+            "mix_slot": rows[:, 0],
+            "mix_release": rows[:, 1],
+            "mix_deadline": rows[:, 2],
+        }
+    )
+    before = F.sum("_chars").over(Window.partitionBy("_source", "_part").orderBy("_order", "doc_id", "_chars").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_chars")
     placed = (
-        documents.join(F.broadcast(plan), source == F.col("_plan.source"))
-        .withColumn("_block", block)
-        .withColumn("_phase", phase)
-        .withColumn("mix_slot", F.col("_phase.start") + F.floor(turn / share) * period + F.get("_phase.slots", (turn % share).cast("int")))
-        .withColumn("mix_release", F.col("_phase.start") + F.floor(turn * period / share))
-        .withColumn("mix_deadline", F.col("_phase.start") + F.ceil((turn + 1) * period / share))
+        dealt.withColumn("_before", before)
+        .join(F.broadcast(spark.createDataFrame(parts)), ["_source", "_part"])
+        .withColumn("_block", F.floor((F.col("_begin") + F.col("_before")) / block_chars))
+        .join(F.broadcast(spark.createDataFrame(blocks)), ["_source", "_block"])
     )
     return placed.select(*documents.columns, "mix_slot", "mix_release", "mix_deadline").orderBy("mix_slot", "doc_id")
 

@@ -153,14 +153,22 @@ def test_toxicity(spark):
     assert train_toxicity(["a"], [0]) is None
 
 
-def test_schedule_stays_within_a_block():
-    weights, period = {"a": 0.5, "b": 0.3, "c": 0.2}, 100
-    phases = schedule({"a": 500, "b": 300, "c": 200}, weights, period)
-    slots = {k: [p[0]["start"] + n // p[0]["share"] * period + p[0]["slots"][n % p[0]["share"]] for n in range(150)] for k, p in phases.items()}
-    assert len({s for each in slots.values() for s in each}) == 450
-    for k, each in slots.items():
-        exact = phases[k][0]["share"] / period
-        assert all(abs(sum(s <= t for s in each) - exact * (t + 1)) < 1 for t in range(250))
+@pytest.mark.parametrize("weights", [{"a": 0.9, "b": 0.1}, {"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 2**0.5, "b": 3**0.5, "c": 0.001, "d": 7}])
+def test_schedule_stays_within_a_block_of_the_given_weights(weights):
+    slots = 20_000
+    placed = schedule(dict.fromkeys(weights, slots), weights)
+    assert len({s for x in placed.values() for s in x[:, 0].tolist()}) == slots * len(weights)
+    for k, x in placed.items():
+        count = np.searchsorted(x[:, 0], np.arange(slots), "right")
+        assert np.abs(count - weights[k] / sum(weights.values()) * np.arange(1, slots + 1)).max() < 1 + 1e-6
+
+
+def test_long_documents_count_with_their_length(spark):
+    rows = [(k, "x" * (9999 if k % 20 == 0 else 99), "long") for k in range(200)] + [(k, "y" * 99, "short") for k in range(1000, 2190)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), {"long": 1, "short": 1}, block_chars=100)
+    got = sorted((r.mix_slot, len(r.text) + 1) for r in mixed.where("source = 'long'").collect())
+    before = np.cumsum([0] + [n for _, n in got])[:-1]
+    assert all(abs(slot - 2 * (chars // 100)) <= 2 for (slot, _), chars in zip(got, before, strict=True))
 
 
 def test_mixing_keeps_all_documents(documents):
