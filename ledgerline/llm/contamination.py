@@ -1,20 +1,21 @@
 """Benchmark decontamination with a positional inverted index of the training texts.
 
 The index stores where the benchmark's words stand in the documents.  Every benchmark
-window is looked up by its rarest word (counted over the whole corpus); the postings of
-its next rarest word and then of all others, shifted by their offset in the item, are
-intersected with the places found.  Full runs of a window are exact phrases; alignments with fewer words in place
+window is looked up by each two of its three rarest words (counted over the whole corpus),
+so that one changed word never hides it; the postings of all others, shifted by their offset
+in the item, are intersected with the places found.  Full runs of a window are exact phrases; alignments with fewer words in place
 are proximity matches.
 
 The postings, their shift and their intersection are joins on (document, place), so a
 benchmark passage that a third of the corpus shares is spread over all tasks.  Only a
-document's words around a rarest word are stored, since no window reaches further.
+document's words around such a word are stored, since no window reaches further.
 The benchmark is taken in blocks of bounded size, each one broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -113,8 +114,8 @@ def phrase_matches(documents: DataFrame, items: DataFrame, window: int = 13) ->
     for item, x in enumerate(ids):
         for begin in range(max(0, len(x) - window) + 1 if len(x) else 0):
             span = x[begin : begin + window]
-            order = np.lexsort((np.arange(len(span)), counts[span]))
-            rarest.add((item, begin + int(order[0]), begin + int(order[min(1, len(span) - 1)])))
+            order = np.lexsort((np.arange(len(span)), counts[span]))[:3].tolist()
+            rarest.update((item, begin + a, begin + b) for a, b in combinations(order if len(order) > 1 else order * 2, 2))
     seeds = np.array(sorted(rarest), np.int64).reshape(-1, 3)
     seed_terms, next_terms = (np.array([ids[x[0]][x[k]] for x in seeds], np.int64) for k in (1, 2))
     anchors = np.zeros(len(terms.hashes), bool)
@@ -174,7 +175,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, window: i
     """Per document, by ``(id, tag)``: words, words inside benchmark windows, items found and whether the document is contaminated.
 
     Contaminated means that windows cover at least one in ``one_in`` words.  ``nearest`` is the largest part of
-    one item whose words stand in place (0 where no rarest word does), the proximity match.  A null text has no
+    one item whose words stand in place, the proximity match; it is 0 where no window has two of its three rarest
+    words in place.  A null text has no
     words; a null item id counts as an item without a name; an empty benchmark hits nothing.
     """
     corpus = keyed(documents)

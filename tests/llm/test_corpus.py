@@ -125,6 +125,18 @@ def test_contamination(spark, documents):
         assert got[i] == (len(w), len(hit), hashlib.sha256(",".join(sorted(names)).encode()).hexdigest(), bool(hit) and 20 * len(hit) >= len(w))
 
 
+@pytest.mark.parametrize("length", [13, 20])
+def test_one_changed_word_leaves_the_others_in_place(spark, length):
+    item = [f"w{k}" for k in range(length)]
+    edited = [" ".join(["before", *item[:k], "changed", *item[k + 1 :], "after"]) for k in range(length)]
+    more = [" ".join(f"w{j} x" for j in range(k)) for k in range(length)]  # makes the words differ in rarity
+    found = contaminated_documents(
+        spark.createDataFrame(list(enumerate(edited + more)), "doc_id long, text string"),
+        spark.createDataFrame([(1, " ".join(item))], "item_id int, text string"),
+    )
+    assert [r.nearest for r in found.where(F.col("id") < length).collect()] == [(length - 1) / length] * length
+
+
 def test_licenses(spark):
     texts = ["Released under the MIT License.", "cc-by/nc and CC BY NC", "the mit license", None, "GNU General Public License, version 3"]
     rows = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
