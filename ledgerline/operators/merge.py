@@ -11,6 +11,7 @@ join instead of being hashed into one hot partition.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -156,6 +157,21 @@ def scd2_merge(
     return merged, added_rows
 
 
+def undo_merges(history: DataFrame, day: dt.date) -> DataFrame:
+    """The history before all type-2 merges dated ``day`` or later.
+
+    Versions that these merges opened are removed, and a version they closed is
+    open and current again.  All other rows stay as they are, so undoing twice
+    changes nothing.  One narrow pass: no shuffle, and the date filter reaches
+    the scan.
+    """
+    closed = F.coalesce(F.col("valid_to") >= F.lit(day), F.lit(False))
+    kept = history.where(F.col("valid_from").isNull() | (F.col("valid_from") < F.lit(day)))
+    return kept.withColumns(
+        {"valid_to": F.when(~closed, F.col("valid_to")), "is_current": closed | F.col("is_current")}
+    ).select(*history.columns)
+
+
 def upsert_last_wins(
     target: DataFrame,
     batch: DataFrame,

@@ -166,3 +166,20 @@ def shift_within_key(
     edges = edges.select(key, "_run", across.alias("_across"))
     joined = shifted.join(edges, [key, "_run"], "left")
     return joined.withColumn(out, F.coalesce(F.col("_near"), F.col("_across"))).drop("_near", "_edge", "_across")
+
+
+def number_within_key(df: DataFrame, key: str, order: Sequence[Column | str], out: str) -> DataFrame:
+    """Add ``out``: each row's place in its key's ``order``, from 1.
+
+    Split keys (see ``key_runs``) are numbered run by run, and each run is
+    shifted by the rows of the runs before it, from a table with one row per
+    run of a hot key.
+    """
+    if "_run" not in df.columns:
+        return df.withColumn(out, F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint"))
+    runs = df.where("_hot").groupBy(key, "_run").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(key).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = runs.select(key, "_run", F.sum("_rows").over(before).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(key, "_run").orderBy(*order))
+    numbered = df.withColumn("_place", place).join(shifts, [key, "_run"], "left")
+    return numbered.withColumn(out, F.col("_place") + F.coalesce("_before", F.lit(0))).drop("_place", "_before")

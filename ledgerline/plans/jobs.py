@@ -12,17 +12,18 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import reports
 from ledgerline.operators.merge import classify_changes, scd2_merge
 from ledgerline.operators.quality import between, has_date_type, matches_pattern, not_null, run_suites
 from ledgerline.plans import audits, calendar, loading, staging, validation
-from ledgerline.plans.staging import RAW_SALE_STORED, position_buckets, position_order
+from ledgerline.plans.staging import position_buckets, position_order
 from ledgerline.sources import warehouse
 from ledgerline.sources.feed import FEED_COLUMNS, FEED_ORDER, feed_lines, file_order, scan_feed
-from ledgerline.sources.tables import read_table
+from ledgerline.schemas import HISTORY_COLUMNS
+from ledgerline.sources.tables import read_table, record_tables
 
 
 def _table(spark: SparkSession, folder: str, name: str, optional: bool = False) -> DataFrame:
@@ -41,9 +42,20 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return file_order(_table(spark, folder, "feed_rows", optional=True), _table(spark, folder, "feed_files", optional=True))
 
 
+def absolute(folder: str) -> str:
+    """A local folder by its full path, so that later runs find it from anywhere."""
+    return folder if ":/" in folder else os.path.abspath(folder)
+
+
 def _run(spark: SparkSession, job: str, folder: str, *params: object) -> str:
     """The run's folder: the same while the input stays as it is, so a stopped run resumes and a changed feed runs anew."""
-    return warehouse.run_dir(spark, job, os.path.abspath(folder) if "://" not in folder else folder, warehouse.input_state(spark, folder), *params)
+    return warehouse.run_dir(spark, job, absolute(folder), warehouse.input_state(spark, folder), *params)
+
+
+def _finish(spark: SparkSession, folder: str, run: str, replaced: dict[str, str] | None = None, appended: dict[str, str] | None = None) -> str:
+    """Make the run's folder the tables of ``folder`` with the tables written under ``run``."""
+    written = [{name: warehouse.finished_version(spark, f"{run}/{path}") for name, path in (names or {}).items()} for names in (replaced, appended)]
+    return record_tables(spark, run, absolute(folder), *written)
 
 
 # --------------------------------------------------------------------------
@@ -136,7 +148,11 @@ def link_feed_emails_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staged_tables(spark: SparkSession, folder: str, job: str, *params: object) -> tuple[DataFrame, DataFrame, str]:
-    """Upsert the raw customers and append the raw sales; both written, both read back."""
+    """Upsert the raw customers and append the raw sales; both written, both read back.
+
+    The run's folder then holds the next run's tables: stored and appended raw
+    sales read as one table there, and no stored row is copied.
+    """
     run = _run(spark, job, folder, *params)
     lines = warehouse.materialize(_lines(spark, folder), f"{run}/lines")
     candidates = staging.raw_customer_candidates(lines)
@@ -144,6 +160,7 @@ def _staged_tables(spark: SparkSession, folder: str, job: str, *params: object)
     updated = warehouse.materialize(updated, f"{run}/raw_customer_rows")
     appended = staging.stage_raw_sales(lines, updated, _table(spark, folder, "raw_sale_rows"))
     appended = warehouse.materialize(appended, f"{run}/raw_sale_rows_appended")
+    _finish(spark, folder, run, {"raw_customer_rows": "raw_customer_rows"}, {"raw_sale_rows": "raw_sale_rows_appended"})
     return updated, appended, run
 
 
@@ -153,20 +170,12 @@ def stage_raw_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     return appended
 
 
-def _stage_feed(spark: SparkSession, folder: str, now: dt.datetime, days: int) -> tuple[DataFrame, DataFrame, DataFrame, str]:
-    updated, appended, run = _staged_tables(spark, folder, "stage_feed")
-    all_sales = _table(spark, folder, "raw_sale_rows").select(*RAW_SALE_STORED).unionByName(
-        appended.select(*RAW_SALE_STORED)
-    )
-    extract = staging.recent_extract(all_sales, updated, now, days)
-    return updated, appended, extract, run
-
-
 def stage_feed_job(
     spark: SparkSession, folder: str, now: dt.datetime = calendar.FEED_RUN_CLOCK, days: int = calendar.EXTRACT_DAYS
 ) -> DataFrame:
     """Stage the feed into the raw tables, then re-read the last ``days`` of raw sales."""
-    return _stage_feed(spark, folder, now, days)[2]
+    updated, _, run = _staged_tables(spark, folder, "stage_feed")
+    return staging.recent_extract(_table(spark, run, "raw_sale_rows"), updated, now, days)
 
 
 def recent_extract_job(
@@ -267,14 +276,27 @@ def unmatched_sale_emails_job(spark: SparkSession, folder: str) -> DataFrame:
     return loading.unmatched_sale_emails(sales, _table(spark, folder, "customer_dim"))
 
 
-def load_append_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Older load: insert customers, append matched sales without history; returns the appended sales."""
+def _as_versions(sales: DataFrame, as_of: dt.date, key: Column) -> DataFrame:
+    """Loaded sales as rows of the sales table: open and never versioned."""
+    return sales.withColumns(
+        {"sale_key": key, "valid_from": F.lit(as_of), "valid_to": F.lit(None).cast("date"), "is_current": F.lit(True)}
+    ).select(*HISTORY_COLUMNS)
+
+
+def load_append_job(spark: SparkSession, folder: str, as_of: dt.date = calendar.NEXT_RUN) -> DataFrame:
+    """Older load: insert customers, append matched sales without history; returns the appended sales.
+
+    The folder ``append`` of the run holds the tables with the added rows.
+    """
     customers, sales, run = _validated(spark, folder)
     updated, _, appended = loading.load_append(
         _table(spark, folder, "customer_dim"), _table(spark, folder, "sale_history"), customers, sales
     )
-    warehouse.materialize(updated, f"{run}/append/customer_dim")
-    return warehouse.materialize(appended, f"{run}/append/sales_appended")
+    run = f"{run}/append/{as_of}"
+    warehouse.materialize(updated, f"{run}/customer_dim")
+    appended = warehouse.materialize(_as_versions(appended, as_of, F.lit(None).cast("string")), f"{run}/sales_appended")
+    _finish(spark, folder, run, {"customer_dim": "customer_dim"}, {"sale_history": "sales_appended"})
+    return appended.select(*loading.DIRECT_COLUMNS)
 
 
 def load_history_job(spark: SparkSession, folder: str, as_of: dt.date = calendar.NEXT_RUN) -> DataFrame:
@@ -287,14 +309,20 @@ def load_history_job(spark: SparkSession, folder: str, as_of: dt.date = calendar
     return warehouse.materialize(merged, f"{run}/history/{as_of}/sale_history")
 
 
-def direct_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Load feed lines carrying their own ids by insert-if-absent; returns the sales added."""
-    run = _run(spark, "direct_load", folder)
+def direct_load_job(spark: SparkSession, folder: str, as_of: dt.date = calendar.FEED_RUN) -> DataFrame:
+    """Load feed lines carrying their own ids by insert-if-absent; returns the sales added.
+
+    The run's folder holds the tables with the added rows; loading the same
+    feed into them again adds nothing.
+    """
+    run = _run(spark, "direct_load", folder, as_of)
     updated, _, sales = loading.direct_load(
         _lines(spark, folder), _table(spark, folder, "customer_dim"), _table(spark, folder, "sale_history")
     )
     warehouse.materialize(updated, f"{run}/customer_dim")
-    return warehouse.materialize(sales, f"{run}/sales_added")
+    added = warehouse.materialize(_as_versions(sales, as_of, F.col("sale_id").cast("string")), f"{run}/sales_added")
+    _finish(spark, folder, run, {"customer_dim": "customer_dim"}, {"sale_history": "sales_added"})
+    return added.select(*loading.DIRECT_COLUMNS)
 
 
 # --------------------------------------------------------------------------

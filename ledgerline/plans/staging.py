@@ -178,28 +178,24 @@ def recent_extract(raw_sales: DataFrame, raw_customers: DataFrame, now: dt.datet
     return with_id.unionByName(without_id, allowMissingColumns=True).select(*EXTRACT_COLUMNS)
 
 
-def stage_feed(
-    lines: DataFrame,
-    raw_customers: DataFrame,
-    raw_sales: DataFrame,
-    now: dt.datetime,
-    days: int = 30,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Plan the staging of a feed batch.
-
-    Returns ``(updated_raw_customers, appended_raw_sales, extract)`` where the
-    extract is ``recent_extract`` over the stored and appended raw sales and
-    the updated raw customers.  Callers materialise the two tables first and
-    build the extract from the written copies (see ``plans.weekly``).
-    """
-    candidates = raw_customer_candidates(lines)
-    updated, _ = upsert_raw_customers(raw_customers, candidates)
-    appended = stage_raw_sales(lines, updated, raw_sales)
-    all_sales = raw_sales.select(*RAW_SALE_STORED).unionByName(appended.select(*RAW_SALE_STORED))
-    return updated, appended, recent_extract(all_sales, updated, now, days)
+RAW_SALE_STORED = ["raw_sale_id", "raw_customer_id", "sale_ref", "sale_date", "amount", "status", "flag_valid"]
 
 
-RAW_SALE_STORED = ["raw_sale_id", "raw_customer_id", "sale_ref", "sale_date", "amount", "status", "flag_valid"]
+def rows_to_load(stored: DataFrame, appended: DataFrame, raw_customers: DataFrame, now: dt.datetime, days: int = 30) -> DataFrame:
+    """The recent raw sales that a run loads after earlier runs have loaded theirs.
+
+    All ``appended`` rows count, and a ``stored`` one only if no later raw sale,
+    of any date, has its order number: an older status never comes back.  Rows
+    without an order number are orders of their own.
+    """
+    since = F.col("sale_date") >= F.lit(first_day_since(now, days))
+    stored, appended = (sales.select(*RAW_SALE_STORED) for sales in (stored, appended))
+    every = stored.unionByName(appended).where(F.col("sale_ref").isNotNull())
+    last = every.groupBy("sale_ref").agg(F.max("raw_sale_id").alias("raw_sale_id"))
+    recent = stored.where(since)
+    latest = recent.where(F.col("sale_ref").isNotNull()).join(last, ["sale_ref", "raw_sale_id"], "left_semi")
+    unkeyed = recent.where(F.col("sale_ref").isNull())
+    return recent_extract(appended.unionByName(latest).unionByName(unkeyed), raw_customers, now, days)
 
 
 def missing_customer_sales(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
@@ -224,7 +220,6 @@ __all__ = [
     "missing_customer_sales",
     "raw_customer_candidates",
     "recent_extract",
-    "stage_feed",
     "stage_raw_sales",
     "upsert_raw_customers",
 ]

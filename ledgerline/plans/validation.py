@@ -78,7 +78,11 @@ def validate_customers(extract: DataFrame) -> DataFrame:
     Valid needs an ``@`` in the email and a non-empty name.
     """
     require_nonempty(extract, "validate_customers")
-    firsts = first_customer_rows(extract)
+    return judge_customers(first_customer_rows(extract))
+
+
+def judge_customers(firsts: DataFrame) -> DataFrame:
+    """The rules of ``validate_customers`` for rows that have one raw customer each."""
     normalised = firsts.select(
         "raw_customer_id",
         title_case(strip_text(F.coalesce(F.col("name"), F.lit("")))).alias("name"),
@@ -104,6 +108,11 @@ def validate_sales(extract: DataFrame, customers: DataFrame) -> DataFrame:
     does not multiply rows.
     """
     require_nonempty(extract, "validate_sales")
+    return judge_sales(extract, customers)
+
+
+def judge_sales(extract: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rules of ``validate_sales``, also for an empty extract."""
     good_ids = customers.where("valid").select("raw_customer_id", F.lit(True).alias("_customer_ok"))
     with_id = extract.where(F.col("raw_customer_id").isNotNull()).join(good_ids, "raw_customer_id", "left")
     without_id = extract.where(F.col("raw_customer_id").isNull()).withColumn("_customer_ok", F.lit(False))

@@ -11,6 +11,7 @@ the last written stage, never from the raw feed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import reports
 from ledgerline.plans import calendar, loading, staging, validation
-from ledgerline.plans.jobs import _lines, _run, _table
+from ledgerline.plans.jobs import _finish, _lines, _run, _table
 from ledgerline.plans.staging import RAW_SALE_STORED
 from ledgerline.sources import warehouse
 from ledgerline.sources.tables import require_nonempty
@@ -28,7 +29,7 @@ REPORT_NAMES = ["top_customers", "late_orders", "top_late_customers", "late_by_s
 
 @dataclass
 class WeeklyRun:
-    """The written tables of one weekly run."""
+    """The written tables of one weekly run; ``folder`` holds the tables for the next one."""
 
     folder: str
     lines: DataFrame
@@ -48,29 +49,27 @@ def build_reports(
     customers: DataFrame, history: DataFrame, as_of: dt.date, run: str
 ) -> dict[str, DataFrame]:
     """The five weekly report tables, written; top customers and late orders also exported as CSV."""
-    late = warehouse.materialize(
-        reports.late_orders(customers, history, as_of, calendar.LATE_ORDER_DAYS), f"{run}/reports/late_orders"
-    )
-    top = warehouse.materialize(
-        reports.top_customers(customers, history, as_of, calendar.TOP_CUSTOMER_DAYS, calendar.TOP_K),
-        f"{run}/reports/top_customers",
-    )
-    out = {
-        "top_customers": top,
-        "late_orders": late,
-        "top_late_customers": warehouse.materialize(
-            reports.top_late_customers(late, calendar.TOP_K), f"{run}/reports/top_late_customers"
-        ),
-        "late_by_state": warehouse.materialize(reports.late_by_state(late), f"{run}/reports/late_by_state"),
-        "late_daily": warehouse.materialize(reports.late_daily(late), f"{run}/reports/late_daily"),
-    }
-    warehouse.export_csv(
-        top.orderBy(F.desc_nulls_first("total_sales"), "customer_id"), f"{run}/export/top_customers", single_file=True
+    spark = history.sparkSession
+
+    def written(name: str, report: DataFrame) -> Callable[[], DataFrame]:
+        return lambda: warehouse.materialize(report, f"{run}/reports/{name}")
+
+    late, top = warehouse.all_at_once(
+        spark,
+        written("late_orders", reports.late_orders(customers, history, as_of, calendar.LATE_ORDER_DAYS)),
+        written("top_customers", reports.top_customers(customers, history, as_of, calendar.TOP_CUSTOMER_DAYS, calendar.TOP_K)),
     )
-    warehouse.export_csv(
-        late.orderBy("customer_id", F.desc("sale_date"), "sale_id"), f"{run}/export/late_orders"
+    best_first = top.orderBy(F.desc_nulls_first("total_sales"), "customer_id")
+    by_customer = late.orderBy("customer_id", F.desc("sale_date"), "sale_id")
+    names, by_state, daily, *_ = warehouse.all_at_once(
+        spark,
+        written("top_late_customers", reports.top_late_customers(late, calendar.TOP_K)),
+        written("late_by_state", reports.late_by_state(late)),
+        written("late_daily", reports.late_daily(late)),
+        lambda: warehouse.export_csv(best_first, f"{run}/export/top_customers", single_file=True),
+        lambda: warehouse.export_csv(by_customer, f"{run}/export/late_orders"),
     )
-    return out
+    return dict(zip(REPORT_NAMES, [top, late, names, by_state, daily], strict=True))
 
 
 def run_weekly_batch(
@@ -125,6 +124,8 @@ def run_weekly_batch(
 
     # Stage 4: reports.
     report_tables = build_reports(customers, history, as_of, run)
+    loaded = {"customer_dim": "load/customer_dim", "sale_history": "load/sale_history"}
+    _finish(spark, folder, run, {"raw_customer_rows": "extract/raw_customer_rows", **loaded}, {"raw_sale_rows": "extract/raw_sale_rows_appended"})
     return WeeklyRun(
         run,
         lines,

@@ -84,6 +84,12 @@ SALE_HISTORY = _schema(
     ("is_current", BooleanType()),
 )
 
+# Feed files that a weekly run has staged, so that no later run takes them again.
+TAKEN_FILES = _schema(
+    ("file_name", StringType()),
+    ("run_date", DateType()),
+)
+
 TABLE_SCHEMAS = {
     "feed_rows": FEED_ROWS,
     "feed_files": FEED_FILES,
@@ -91,6 +97,7 @@ TABLE_SCHEMAS = {
     "raw_sale_rows": RAW_SALES,
     "customer_dim": CUSTOMERS,
     "sale_history": SALE_HISTORY,
+    "taken_files": TAKEN_FILES,
 }
 
 HISTORY_COLUMNS = [f.name for f in SALE_HISTORY.fields]

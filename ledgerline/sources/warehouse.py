@@ -13,9 +13,15 @@ folder left by a crash is never deleted: the next attempt writes beside it.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from multiprocessing.pool import ThreadPool
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 
 class NoSharedFolderError(RuntimeError):
     """The session names no shared folder for written tables."""
@@ -86,7 +92,13 @@ def finished_version(spark: SparkSession, path: str) -> str | None:
         attempt += 1
 
 
-def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def all_at_once(spark: SparkSession, *writes: Callable[[], T]) -> list[T]:
+    """Run independent writes side by side, so small tables don't wait for each other."""
+    with ThreadPool(len(writes)) as pool:
+        return pool.map(lambda write: write(), [inheritable_thread_target(spark)(write) for write in writes], chunksize=1)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet under ``path`` once and return the written table.
 
     If a finished copy already exists (a resumed run), it is read instead of
@@ -98,18 +110,10 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if done is not None:
         return spark.read.parquet(done)
     target = _next_attempt(spark, path)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append rows to the Parquet table at ``path`` without de-duplication."""
-    df.write.mode("append").parquet(path)
-
-
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write a report as CSV with a header; an empty report writes the header only.
 

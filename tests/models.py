@@ -152,3 +152,64 @@ def scd2(history: list[dict], batch: list[dict], as_of_of, key="sale_key") -> li
 def records(folder: str, table: str) -> list[dict]:
     """Rows of a stored table as dictionaries of plain Python values."""
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
+def validated_customers(sales: list[dict], raw: dict[int, dict]) -> list[dict]:
+    """One judged row for each raw customer of the sales, null included."""
+    out = []
+    for i in {s["raw_customer_id"] for s in sales}:
+        r = raw.get(i) or dict.fromkeys(("name", "email", "city", "state"))
+        email, state = strip(r["email"]), strip(r["state"])
+        row = {"raw_customer_id": i, "name": title((r["name"] or "").strip()), "email": None if email is None else email.lower()}
+        row |= {"city": (r["city"] if r["city"] is not None else "Desconhecido").strip(), "state": None if state is None else state[:2]}
+        out.append(row | {"valid": "@" in (row["email"] or "") and row["name"] != ""})
+    return out
+
+
+def inserted_customers(customers: list[dict], valid: list[dict]) -> list[dict]:
+    """Insert-if-absent by exact email, in raw id order."""
+    table = [dict(c) for c in customers]
+    emails = {c["email"] for c in table if c["email"] is not None}
+    for v in sorted((v for v in valid if v["valid"]), key=lambda r: r["raw_customer_id"]):
+        if v["email"] not in emails:
+            emails.add(v["email"])
+            table.append({"customer_id": max(c["customer_id"] for c in table) + 1, **{k: v[k] for k in ("name", "email", "city", "state")}})
+    return table
+
+
+def weekly_run(tables: dict[str, list[dict]], lines: list[dict], now: dt.datetime) -> dict[str, list[dict]]:
+    """The tables after one weekly run over the lines of its new files."""
+    raw = upsert(tables["raw_customer_rows"], candidates(lines))
+    by_email = {r["email"]: r["raw_customer_id"] for r in raw if r["email"] is not None}
+    stored, top = tables["raw_sale_rows"], max((s["raw_sale_id"] for s in tables["raw_sale_rows"]), default=0)
+    own = [
+        {
+            "raw_sale_id": top + k + 1, "raw_customer_id": by_email[r["email"]] if strip(r["email"]) else None, "sale_ref": r["sale_ref"],
+            "sale_date": parse_date(r["sale_date"]), "amount": parse_amount(r["amount"]), "status": r["status"],
+        }
+        for k, r in enumerate(lines)
+    ]
+    last = {s["sale_ref"]: s["raw_sale_id"] for s in sorted(stored + own, key=lambda s: s["raw_sale_id"])}
+    since = now - dt.timedelta(days=30)
+    recent = [
+        s for s in stored + own
+        if s["sale_date"] and dt.datetime.combine(s["sale_date"], dt.time()) >= since
+        and (s["raw_sale_id"] > top or s["sale_ref"] is None or last[s["sale_ref"]] == s["raw_sale_id"])
+    ]
+    raw_by_id = {r["raw_customer_id"]: r for r in raw}
+    valid = validated_customers(recent, raw_by_id)
+    customers = inserted_customers(tables["customer_dim"], valid)
+    good, owner = {v["raw_customer_id"] for v in valid if v["valid"]}, {}
+    for c in sorted(customers, key=lambda c: -c["customer_id"]):
+        if c["email"] is not None:
+            owner[c["email"].strip().lower()] = c["customer_id"]
+    batch = []
+    for s in sorted(recent, key=lambda s: s["raw_sale_id"]):
+        status = map_status(s["status"])
+        if status and s["amount"] is not None and s["amount"] >= 0 and s["raw_customer_id"] in good:
+            email = raw_by_id[s["raw_customer_id"]]["email"].strip().lower()
+            if email in owner:
+                key = f"raw-{s['raw_sale_id']}" if s["sale_ref"] is None else str(s["sale_ref"])
+                batch.append({"customer_id": owner[email], "sale_date": s["sale_date"], "amount": s["amount"], "status": status, "sale_key": key})
+    history = scd2(tables["sale_history"], batch, lambda b: now.date())
+    return {"raw_customer_rows": raw, "raw_sale_rows": stored + own, "customer_dim": customers, "sale_history": history}

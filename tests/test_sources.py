@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from ledgerline.plans import jobs
 from ledgerline.sources import warehouse
 from ledgerline.sources.feed import read_feed_csv, scan_feed, feed_lines
-from ledgerline.sources.tables import EmptyBatchError, MissingColumnsError, read_table, require_columns, require_nonempty
+from ledgerline.sources.tables import (
+    EmptyBatchError,
+    MissingColumnsError,
+    read_table,
+    record_tables,
+    require_columns,
+    require_nonempty,
+    table_parts,
+    table_path,
+)
 
 HEADER = "customer_ref,sale_ref,name,email,city,state,sale_date,amount,status"
 
@@ -132,9 +141,17 @@ def test_csv_landing_stream_decodes_and_applies_each_file_once(spark):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
 
 
-def test_append_rows_adds_without_deduplication(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="append-"), "t")
-    rows = spark.createDataFrame([(1, "a")], "id long, v string")
-    warehouse.append_rows(rows, path)
-    warehouse.append_rows(rows, path)
-    assert spark.read.parquet(path).count() == 2
+def test_a_run_adds_a_part_to_a_table_and_copies_nothing(spark, sf0001):
+    run = tempfile.mkdtemp(prefix="catalogue-")
+    stored = read_table(spark, sf0001, "raw_sale_rows")
+    more = stored.limit(3).withColumn("line_no", F.lit(1))
+    warehouse.materialize(more, f"{run}/more")
+    record_tables(spark, f"{run}/first", sf0001, appended={"raw_sale_rows": f"{run}/more"})
+    record_tables(spark, f"{run}/second", f"{run}/first", {"customer_dim": f"{run}/none"}, {"raw_sale_rows": f"{run}/more"})
+    assert read_table(spark, f"{run}/first", "raw_sale_rows").count() == stored.count() + 3
+    both = read_table(spark, f"{run}/second", "raw_sale_rows")
+    assert both.columns == stored.columns and both.count() == stored.count() + 6
+    assert table_parts(spark, f"{run}/second", "raw_sale_rows") == [table_path(sf0001, "raw_sale_rows"), f"{run}/more", f"{run}/more"]
+    record_tables(spark, f"{run}/second", sf0001)  # finished before: nothing changes
+    assert table_parts(spark, f"{run}/second", "customer_dim") == [f"{run}/none"]
+    assert read_table(spark, f"{run}/first", "taken_files", optional=True).count() == 0
