@@ -10,6 +10,8 @@ spans two documents.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -21,13 +23,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm.postings import Batches, bucket_count, pack, unpack
-from ledgerline.llm.texts import NOT_SPACE, Slice, ranges, slices, word_hashes, words
+from ledgerline.llm.texts import LOWER, NOT_SPACE, Words, ranges, slices, word_hashes
 from ledgerline.sources.warehouse import shared_dir
 
 _BLOCK_BYTES = 1 << 20
 _SLOT_BITS = 17
-#: Words whose ids a task remembers.
-_KNOWN_WORDS = 500_000
+#: Up to so many files, their starts (16 bytes each) go to every task instead of the blocks being shuffled.
+_BROADCAST_FILES = 1_000_000
+#: Words whose ids a process remembers, at some 50 bytes each.
+_KNOWN_WORDS = 1_000_000
 
 
 class Grammar(NamedTuple):
@@ -107,50 +111,91 @@ def expand(grammar: Grammar, begin: int = 0, end: int | None = None) -> np.ndarr
     return symbols[skipped : skipped + max(0, end - begin)]
 
 
+#: Kinds of bytes: white space, ASCII letters, the apostrophe, other ASCII, everything beyond ASCII.
+_SPACE, _LETTER, _APOSTROPHE, _MARK, _BEYOND = range(5)
+_KIND = np.full(256, _MARK, np.uint8)
+_KIND[~NOT_SPACE], _KIND[39], _KIND[128:] = _SPACE, _APOSTROPHE, _BEYOND
+_KIND[[*range(65, 91), *range(97, 123)]] = _LETTER
+#: Between which neighbours no token spans: an apostrophe may belong to the letters after it.
+_CUT = np.zeros((5, 5), bool)
+_CUT[_SPACE], _CUT[:, _SPACE] = True, True
+_CUT[_LETTER, [_MARK, _APOSTROPHE]] = _CUT[_MARK, _LETTER] = True
+
+
+def _pieces(data: np.ndarray, start: np.ndarray, inner: bool) -> Words:
+    """The texts in pieces that are encoded on their own, cut at white space and, if ``inner``, around ASCII letters."""
+    kind = np.r_[np.uint8(_SPACE), _KIND[data], np.uint8(_SPACE)]
+    cut = _CUT[kind[:-1], kind[1:]] if inner else (kind[:-1] == _SPACE) | (kind[1:] == _SPACE)
+    cut[start] = True
+    begin, end = np.flatnonzero(cut & (kind[1:] != _SPACE)), np.flatnonzero(cut & (kind[:-1] != _SPACE))
+    return Words(begin, end, np.searchsorted(begin, start))
+
+
 class WordEncoder:
     """Ids of many texts at a time; a word that was seen before is not encoded again.
 
-    This is right for tokenizers that drop white space, where no token spans two words.
+    This is right for byte-level tokenizers that lower-case a text, drop white space and part letters from other
+    characters; any other tokenizer is refused.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use all cores
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self._forget()
+        probe = "It's 12 o'clock,\n  \"ÉTÉ\" (or SO)..."
+        data = np.frombuffer(probe.encode(), np.uint8)
+        if self.encode(data, np.array([0, len(data)]))[0].tolist() != self.tokenizer.encode(probe, add_special_tokens=False).ids:
+            raise ValueError(f"{path} does not encode words on their own")
 
     def _forget(self) -> None:
         self.known, self.begin, self.count, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        """``hashes`` ascend.  Lower-case ASCII words go to the model as they are, all others through every step."""
+        model = self.tokenizer.model
+        plain = [t.isascii() and t.isalpha() and t.islower() for t in texts]
+        others = iter(self.tokenizer.encode_batch([t for t, p in zip(texts, plain, strict=True) if not p], add_special_tokens=False))
+        encoded = [[x.id for x in model.tokenize(t)] if p else next(others).ids for t, p in zip(texts, plain, strict=True)]
         count = np.array([len(x) for x in encoded], np.int64)
         begin = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in encoded)])
-        known = np.r_[self.known, hashes]
-        order = np.argsort(known)
-        self.known, self.begin, self.count = known[order], np.r_[self.begin, begin][order], np.r_[self.count, count][order]
-
-    def encode(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a slice's texts, end to end, and how many each text has."""
-        found = words(part.data, part.start, NOT_SPACE)
-        hashes, first, word = np.unique(word_hashes(part.data, found), return_index=True, return_inverse=True)
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(count.sum()))]
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.begin, self.count = np.insert(self.known, at, hashes), np.insert(self.begin, at, begin), np.insert(self.count, at, count)
+
+    def encode(self, data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and how many each text has."""
+        whole = data.tobytes()
+        inner = not any(token in whole for token in self.special)  # these are one token only when left whole
+        if inner:
+            data = LOWER[data]
+            whole = data.tobytes()
+        found = _pieces(data, start, inner)
+        hashes, first, word = np.unique(word_hashes(data, found), return_index=True, return_inverse=True)
         if len(self.known) > _KNOWN_WORDS:
             self._forget()
-        new = np.flatnonzero(~np.isin(hashes, self.known))
+        at = np.minimum(np.searchsorted(self.known, hashes), max(0, len(self.known) - 1))
+        new = np.flatnonzero(self.known[at] != hashes) if len(self.known) else np.arange(len(hashes))
         if len(new):
-            data = part.data.tobytes()
-            self._learn(hashes[new], [data[a:b].decode() for a, b in zip(found.begin[first[new]].tolist(), found.end[first[new]].tolist(), strict=True)])
+            self._learn(hashes[new], [whole[a:b].decode() for a, b in zip(found.begin[first[new]].tolist(), found.end[first[new]].tolist(), strict=True)])
         at = np.searchsorted(self.known, hashes)[word]
         total = np.r_[0, np.cumsum(self.count[at])]
         return self.ids[ranges(self.begin[at], self.count[at])], np.diff(total[found.first])
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process, which keeps the words of earlier tasks."""
+    return WordEncoder(path)
+
+
 _BLOCK = "part int, before long, n_ids long, base long, doc_ids array<long>, counts binary, left_symbols binary, right_symbols binary, lengths binary, symbols binary"
 
 
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:
     """Write the ids of every text to the new folder ``path``, in ascending order of ``doc_id``.
 
-    ``tokenizer`` is the file of a tokenizer that drops white space, at a path that all executors can read.
+    ``tokenizer`` is a file that ``WordEncoder`` accepts, at a path that all executors can read.
     ``end_id`` ends every document; null and empty texts have this id only.  Null ids come first, and rows that repeat
     an id follow each other by a hash of their text.
     """
@@ -158,9 +203,9 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("tie"), "text")
 
     def write(batches: Batches) -> Batches:
-        encoder, before, part_number = WordEncoder(tokenizer), 0, TaskContext.get().partitionId()
+        encoder, before, part_number = word_encoder(tokenizer), 0, TaskContext.get().partitionId()
         for part in slices(batches, size=_BLOCK_BYTES):
-            ids, counts = encoder.encode(part)
+            ids, counts = encoder.encode(part.data, part.start)
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
             ends = np.zeros(len(ids), bool)
             ends[np.cumsum(counts) - 1] = True
@@ -184,11 +229,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = blocks.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
     before = F.sum("n_ids").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     starts = files.select("part", F.coalesce(before, F.lit(0)).alias("file_start"))
+    starts = F.broadcast(starts) if files.count() <= _BROADCAST_FILES else starts
     placed = blocks.join(starts, "part").withColumn("before", F.col("before") + F.col("file_start")).drop("part", "file_start", "n_ids")
 
     def read(batches: Batches) -> Batches:
         for batch in batches:
-            for row in batch.to_pylist():
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
                 counts, left, right, lengths, symbols = (unpack(row[c], np.uint32) for c in ("counts", "left_symbols", "right_symbols", "lengths", "symbols"))
                 data = expand(Grammar(row["base"], left, right, lengths, symbols)).astype("<u4").tobytes()
                 to = np.cumsum(counts.astype(np.int64))
