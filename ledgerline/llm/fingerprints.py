@@ -95,5 +95,6 @@ def compared_fingerprints(documents: DataFrame) -> DataFrame:
 
 
 def fingerprints_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of all documents."""
-    return compared_fingerprints(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Fingerprints of all documents, written as text."""
+    found = compared_fingerprints(spark.read.parquet(f"{folder}/documents.parquet"))
+    return found.withColumns({c: F.array_join(c, " ") for c in ("fingerprint", "edited_fingerprint")})

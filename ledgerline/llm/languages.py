@@ -41,6 +41,8 @@ def _subwords(data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarr
         for k in range(length):
             code = code * np.uint32(0x01000193) ^ text[k : k + n]
         slots[row, :n] = (code * np.uint32(0x9E3779B1)) >> np.uint32(32 - _BITS)
+        for k in range(1, length - 1):  # these would reach into the next text
+            slots[row, np.maximum(start[1:] - k, 0)] = 0
     return slots, start
 
 
@@ -91,7 +93,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
     """``(doc_id, lang_pred, score, rejected)`` per document row.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text without a model.
-    ``rejected`` marks predictions below the calibrated probability.
+    ``rejected`` marks predictions below the calibrated probability.  Equal texts get equal results, each repeated row
+    its own, and an empty table stays empty.
     """
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
     texts = documents.select("doc_id", "text", lettered)
@@ -102,10 +105,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel | None) -> Dat
         names = np.array([*model.languages, "und"], object)
         for part in slices(batches):
             slots, start = _subwords(part.data, part.start)
-            total = sum(np.add.reduceat(model.logits[row], start[:-1], axis=0) for row in slots)
+            total = sum(np.add.reduceat(model.logits[row], start, axis=0)[:-1] for row in slots)
             chance = _softmax(total / (len(slots) * np.diff(start)[:, None]) * model.sharpness)
             known = part.rows.column("lettered").to_numpy(zero_copy_only=False)
-            score = np.where(known, chance.max(1), 0.0)
+            score = np.where(known, chance.max(1), 0.0).round(6)  # the last digits depend on the batch
             best = np.where(known, chance.argmax(1), len(model.languages))
             yield pa.RecordBatch.from_arrays(
                 [part.rows.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score.astype(float)), pa.array(score < model.threshold)],

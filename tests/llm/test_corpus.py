@@ -51,9 +51,10 @@ def lowered(text):
     return text.translate({c: c + 32 for c in range(65, 91)})
 
 
-@pytest.mark.parametrize("direct", [8, 2])
-def test_similar_documents(documents, monkeypatch, direct):
+@pytest.mark.parametrize("direct,block", [(8, 4096), (2, 3)])
+def test_similar_documents(documents, monkeypatch, direct, block):
     monkeypatch.setattr(similarity, "_DIRECT", direct)
+    monkeypatch.setattr(similarity, "_BLOCK", block)
     sets = {}
     for i, text in texts_of(documents).items():
         w = NOT_SPACE.findall(lowered(text))
@@ -229,6 +230,26 @@ def test_tool_calls(spark):
     assert argument_fault({"q": 1}, tools["find"]) == "q is no string" and argument_fault({}, tools["find"]) == "missing q"
 
 
+def test_odd_tool_arguments(spark):
+    # made-up calls with halves of characters, no numbers, deep nesting and several calls in one turn
+    tools = {"find": {"properties": {"q": {"type": ["string", "null"]}, "n": {"type": "null"}}}}
+    arguments = ['{"q": "\\ud800"}', '{"q": NaN}', '{"q": 1e999}', '{"q":' + "[" * 200_000 + "]" * 200_000 + "}", '{"q": null, "n": null}', '{"q": true}', '{"n": 1}']
+    rows = [(1, 1, "assistant", None, f"c{k}", "find", a) for k, a in enumerate(arguments)] + [(1, 2, "tool", "r", f"c{k}", None, None) for k in range(len(arguments))]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string")
+    got = link_tool_calls(messages, tools).orderBy("conv_id", "turn", "step", "call_id").collect()
+    no_json = "arguments are no JSON"
+    assert [r.fault for r in got[:7]] == [None, no_json, no_json, "arguments nest too deeply", None, "q is no string or null", "n is no null"]
+    assert [(r.turn, r.step, r.call_id) for r in got] == [(1, step, f"c{k}") for step in (0, 1) for k in range(7)]
+    assert json.loads(json.loads(got[0].message)["tool_calls"][0]["function"]["arguments"]) == {"q": "\ud800"}
+
+
+def test_equal_texts_have_equal_language_scores(spark):
+    model = train_languages(["the cat was here", "der Hund war hier"] * 20, ["en", "de"] * 20)
+    texts = ["hi", "", "a", "hi", "the", "hi", "zebra", "hi", None, "hi"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert len({r.score for r in identify_languages(rows, model).collect() if texts[r.doc_id] == "hi"}) == 1
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     assert similar_documents(none).count() == cut_repeats(none).count() == cut_repeated_strings(none).count() == compared_fingerprints(none).count() == 0
