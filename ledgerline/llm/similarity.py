@@ -1,18 +1,22 @@
 """Documents whose sets of word shingles are nearly equal, joined with count vectors.
 
-Documents with the same shingle set are one class.  The shingles are hashed into groups,
-and a class is the point of its group counts: the summed minima of two points bound their
-overlap, so most pairs are ruled out without their sets.  An R-tree over these points
-searches large candidate groups, whole boxes at a time.
+Documents with the same shingle set are one class.  A class with a near copy shares at least three
+quarters of its shingles, so all shingles of one half of the hash range are counted first, and only
+classes that share enough of them go on; in most corpora these are few.
+
+The shingles are hashed into groups, and a class is the point of its group counts: the summed
+minima of two points bound their overlap, so most pairs are ruled out without their sets.  An R-tree
+over these points searches large candidate groups, whole boxes at a time.
 
 Points of unrelated texts all lie about equally far apart, so a tree over the whole corpus
 would visit nearly all of it.  Classes therefore meet first by a shared shingle among their
 rarest quarter, which two sets of similarity 0.75 cannot avoid.  Shingles are common when a
-count sketch of the whole corpus says so; a common shingle comes last in every document's order,
-and what counts as common changes only the work, never the links.
+count sketch says so; a common shingle comes last in every document's order, and what counts as
+common changes only the work, never the links.
 
 In a group of many near copies all pairs are links.  Such a group is first tied together by a
-few of its members; afterwards the tree looks for pairs that are still apart.
+few of its members; afterwards the tree looks for pairs that are still apart.  A large group is cut
+into blocks by set size, and only blocks whose sizes allow a link meet, one pair of blocks a task.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ _GROUPS = 256  #: coordinates of a point; unrelated texts of up to some 2500 wor
 _SKETCH = 1 << 20
 _DIRECT = 8  #: classes around one shingle that are paired directly
 _BOX = 16
+_BLOCK = 4096  #: classes of a crowd in one block
+_BROADCAST_CLASSES = 1_000_000  #: up to so many classes (12 bytes each) go to the texts, more are joined
 _TASK_SHINGLES = 2_000_000  #: shingles of the corpus for each task that verifies pairs
 
 
@@ -78,43 +84,106 @@ def _overlap(points: np.ndarray, point: np.ndarray) -> np.ndarray:
     return np.minimum(points, point).sum(1, dtype=np.int32).astype(np.int64)
 
 
-def near_rows(points: np.ndarray, sizes: np.ndarray, asked: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each asked row with all rows whose summed minima allow a similarity of 0.75, from an R-tree.
+def near_rows(points: np.ndarray, sizes: np.ndarray, asked: np.ndarray, asked_sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each asked point with all rows whose summed minima allow a similarity of 0.75, from an R-tree.
 
     Two sets are that similar when 7 times their overlap is at least 3 times their summed sizes.
-    The tree is searched for a box of asked rows at a time.
+    The tree is searched for a box of asked points at a time.
     """
     order = np.argsort(sizes, kind="stable")
     levels = [(points[order], sizes[order])]
     while len(levels[-1][1]) > _BOX:
         cut = np.arange(0, len(levels[-1][1]), _BOX)
         levels.append((np.maximum.reduceat(levels[-1][0], cut), np.minimum.reduceat(levels[-1][1], cut)))
-    asked = asked[np.argsort(sizes[asked], kind="stable")]
-    for rows in np.split(asked, np.arange(_BOX, len(asked), _BOX)):
+    by_size = np.argsort(asked_sizes, kind="stable")
+    for rows in np.split(by_size, np.arange(_BOX, len(by_size), _BOX)):
         at = np.arange(len(levels[-1][1])) if len(rows) else rows
         for depth in range(len(levels) - 1, 0, -1):
             high, least = levels[depth][0][at], levels[depth][1][at]
-            at = at[7 * _overlap(high, points[rows].max(0)) >= 3 * (least + sizes[rows].min())]
+            at = at[7 * _overlap(high, asked[rows].max(0)) >= 3 * (least + asked_sizes[rows].min())]
             at = ranges(at * _BOX, np.minimum(_BOX, len(levels[depth - 1][1]) - at * _BOX))
         near, size = levels[0][0][at], levels[0][1][at]
         for row in rows.tolist():
-            yield row, order[at[7 * _overlap(near, points[row]) >= 3 * (size + sizes[row])]]
-
-
-def _apart(group: pa.Table) -> pa.Table:
-    """Pairs of a crowd that may be similar and hang together by no link yet.
-
-    One of the two is always outside the crowd's largest class, so only such rows are searched for.
+            yield row, order[at[7 * _overlap(near, asked[row]) >= 3 * (size + asked_sizes[row])]]
+
+
+def _near_pairs(members: pa.Table, asked: pa.Table) -> pa.Table:
+    """Pairs of a block and the classes asked there that may be similar and hang together by no link yet."""
+    columns = []
+    for side in (members, asked):
+        points = side.column("point").combine_chunks().flatten().to_numpy().reshape(-1, _GROUPS)
+        columns.append((points, *(side.column(c).to_numpy() for c in ("n", "signature", "label"))))
+    (points, sizes, signature, label), (asked_points, asked_sizes, asked_signature, asked_label) = columns
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    if len(points) and len(asked_points):
+        for row, near in near_rows(points, sizes, asked_points, asked_sizes):
+            near = near[label[near] != asked_label[row]]
+            a.append(np.minimum(signature[near], asked_signature[row]))
+            b.append(np.maximum(signature[near], asked_signature[row]))
+    return pa.table([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+
+def _apart(members: DataFrame, points: DataFrame) -> DataFrame:
+    """``(a, b)``: pairs within a crowd that may be similar and hang together by no link yet.
+
+    One of the two is always outside the crowd's largest component, so only such classes are asked for.  Sizes fall
+    into levels, and two sets that are similar are at most one level apart; blocks hold ``_BLOCK`` classes of a level.
+    """
+    largest = members.groupBy("crowd", "label").count().groupBy("crowd").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
+    level = F.floor(F.log("n") / F.log(F.lit(1.34)))
+    members = members.join(largest, "crowd").withColumns({"level": level, "outside": F.col("label") != F.col("largest")}).drop("largest").checkpoint()
+    blocks = members.groupBy("crowd", "level").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks")).checkpoint()
+    asks = members.where("outside").groupBy("crowd").agg(F.ceil(F.count("*") / _BLOCK).alias("asks")).checkpoint()
+    salt = lambda count: F.pmod(F.xxhash64("signature"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+    cell, kept = ["crowd", "level", "block", "ask"], ["signature", "label", "n", "point"]
+    points = points.select("signature", "point")
+    dealt = members.join(blocks, ["crowd", "level"]).join(asks, "crowd").withColumn("block", salt("blocks")).withColumn("ask", every("asks"))
+    near = members.where("outside").withColumn("level", F.explode(F.array(*[F.col("level") + k for k in (-1, 0, 1)])))
+    near = near.join(blocks, ["crowd", "level"]).join(asks, "crowd").withColumn("ask", salt("asks")).withColumn("block", every("blocks"))
+    # New names on one side keep the two apart, as both come from one table.
+    near = near.join(points, "signature").select(*[F.col(c).alias(f"{c}_") for c in (*cell, *kept)]).toDF(*cell, *kept)
+    return dealt.join(points, "signature").select(*cell, *kept).groupBy(*cell).cogroup(near.groupBy(*cell)).applyInArrow(_near_pairs, "a long, b long").distinct()
+
+
+def _counted(hashes: np.ndarray) -> np.ndarray:
+    """The half of the hash range whose shingles are counted."""
+    return hashes < np.uint64(1 << 63)
+
+
+def _with_partners(texts: DataFrame, classes: DataFrame, buckets: int) -> DataFrame:
+    """``(signature, n, text)`` of one document for each class that shares enough shingles with others.
+
+    At most a quarter of a class's shingles may be missing in a near copy, so of the counted ones ``need`` must be
+    shared.  Shingles meet by 24 bits within their bucket: a stray match keeps a class, but never loses one.
     """
-    signature, (_, label) = group.column("signature").to_numpy(), np.unique(group.column("label").to_numpy(), return_inverse=True)
-    points = group.column("point").combine_chunks().flatten().to_numpy()
-    outside = label != np.bincount(label).argmax()
-    pairs = [np.zeros((0, 2), np.int64)]
-    for row, near in near_rows(points.reshape(-1, _GROUPS), group.column("n").to_numpy(), np.flatnonzero(outside)):
-        near = near[(label[near] != label[row]) & (~outside[near] | (near > row))]
-        pairs.append(np.stack([np.full(len(near), row), near], 1))
-    found = np.concatenate(pairs)
-    return pa.table([pa.array(signature[found[:, 0]]), pa.array(signature[found[:, 1]])], ["a", "b"])
+
+    def post(batches: Batches) -> Batches:
+        for part in slices(batches):
+            sets = {_signature(x): x for x in shingle_sets(part) if len(x)}  # copies within a slice are sent once
+            counted = [x[_counted(x)] for x in sets.values()]
+            owner = np.repeat(np.arange(len(counted)), [len(x) for x in counted])
+            if len(owner):
+                hashes, none = np.concatenate(counted) << np.uint64(1), np.zeros(len(owner), np.int64)
+                yield posting_rows(hashes, owner, none, np.array([*sets], np.int64), np.zeros(len(sets), np.int32), buckets, 3)
+
+    def count(group: pa.Table) -> pa.Table:
+        hashes, signature, _ = entries(group, 3)
+        slot, name = hashes.astype(np.int64), signature.astype(np.int32)
+        last = np.zeros(1 << 24, np.int32)
+        last[slot] = name
+        shared = np.zeros(1 << 24, bool)
+        shared[slot[last[slot] != name]] = True
+        begin = np.flatnonzero(np.r_[True, np.diff(signature) != 0][: len(signature)])
+        found = np.add.reduceat(shared[slot].astype(np.int64), begin) if len(begin) else begin
+        return pa.table([pa.array(signature[begin][found > 0]), pa.array(found[found > 0])], ["signature", "shared"])
+
+    postings = texts.select("text").mapInArrow(post, POSTINGS)
+    shared = postings.groupBy("bucket").applyInArrow(count, "signature long, shared long").groupBy("signature").agg(F.sum("shared").alias("shared"))
+    enough = (F.col("first.need") <= 0) | (F.col("shared") >= F.col("first.need"))
+    chosen = classes.join(shared, "signature", "left").where(enough).select("signature", "first.id", "first.tag", "first.n").checkpoint()
+    chosen = F.broadcast(chosen) if chosen.count() <= _BROADCAST_CLASSES else chosen
+    return texts.join(chosen, ["id", "tag"]).select("signature", "n", "text").dropDuplicates(["signature"]).checkpoint()
 
 
 def _meetings(texts: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
@@ -149,16 +218,13 @@ def _meetings(texts: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
         small = (count > 1) & (count <= _DIRECT)
         each = ranges(begin[small], count[small])
         rest = np.repeat(begin[small] + count[small], count[small]) - each - 1
-        a, b = np.repeat(each, rest), ranges(each + 1, rest)
-        crowd = np.zeros(len(a), np.int64)
-        seen = set()
+        pairs, seen = [(np.repeat(each, rest), ranges(each + 1, rest), np.zeros(int(rest.sum()), np.int64))], set()
         for at, n in zip(begin[count > _DIRECT].tolist(), count[count > _DIRECT].tolist(), strict=True):
             members = signature[at : at + n]
             if (name := _signature(members.view(np.uint64))) not in seen:
                 seen.add(name)
-                for centre in (0, n // 2):
-                    a, b = np.r_[a, np.full(n, at + centre)], np.r_[b, np.arange(at, at + n)]
-                    crowd = np.r_[crowd, np.full(n, name)]
+                pairs += [(np.full(n, at + centre), np.arange(at, at + n), np.full(n, name)) for centre in (0, n // 2)]
+        a, b, crowd = (np.concatenate(x) for x in zip(*pairs, strict=True))
         near = 4 * np.minimum(size[a], size[b]).astype(np.int64) >= 3 * np.maximum(size[a], size[b]).astype(np.int64)
         pairs = np.unique(np.stack([signature[a], signature[b], crowd, near], 1)[near | (crowd != 0)], axis=0)
         return pa.table([pa.array(pairs[:, k]) for k in range(4)], ["a", "b", "crowd", "near"])
@@ -192,22 +258,25 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     ``component_id`` is the smallest id that links reach.  Texts without words, null or empty, link with nothing.
     """
     texts = keyed(documents)
-    buckets = bucket_count(documents)
 
     def describe(batches: Batches) -> Batches:
         for part in slices(batches):
             sets = list(shingle_sets(part))
-            points = [np.bincount((x >> np.uint64(56)).astype(np.int64), minlength=_GROUPS).astype(np.int32) for x in sets]
-            yield pa.RecordBatch.from_arrays(
-                [part.rows.column("id"), part.rows.column("tag"), pa.array([len(x) for x in sets], pa.int64()), pa.array([_signature(x) for x in sets], pa.int64()), pa.array(points, pa.list_(pa.int32()))],
-                ["id", "tag", "n", "signature", "point"],
-            )
-
-    described = texts.mapInArrow(describe, "id long, tag int, n long, signature long, point array<int>").checkpoint()
-    tasks = max(4, (described.agg(F.sum("n")).first()[0] or 0) // _TASK_SHINGLES)
-    classes = described.where("n > 0").groupBy("signature").agg(F.min(F.struct("id", "tag", "n", "point")).alias("first"))
-    points = classes.select("signature", "first.n", "first.point")
-    met = _meetings(texts, _common(texts), buckets).distinct().checkpoint()
+            need = [int(_counted(x).sum()) - len(x) // 4 for x in sets]
+            columns = [pa.array([len(x) for x in sets], pa.int64()), pa.array([_signature(x) for x in sets], pa.int64()), pa.array(need, pa.int64())]
+            yield pa.RecordBatch.from_arrays([part.rows.column("id"), part.rows.column("tag"), *columns], ["id", "tag", "n", "signature", "need"])
+
+    def locate(batches: Batches) -> Batches:
+        for part in slices(batches):
+            points = [np.bincount((x >> np.uint64(56)).astype(np.int64), minlength=_GROUPS).astype(np.int32) for x in shingle_sets(part)]
+            yield pa.RecordBatch.from_arrays([part.rows.column("signature"), part.rows.column("n"), pa.array(points, pa.list_(pa.int32()))], ["signature", "n", "point"])
+
+    described = texts.mapInArrow(describe, "id long, tag int, n long, signature long, need long").checkpoint()
+    classes = described.where("n > 0").groupBy("signature").agg(F.min(F.struct("id", "tag", "n", "need")).alias("first"))
+    near = _with_partners(texts, classes, bucket_count(documents))
+    tasks = max(4, (near.agg(F.sum("n")).first()[0] or 0) // _TASK_SHINGLES)
+    points = near.mapInArrow(locate, "signature long, n long, point array<int>").checkpoint()
+    met = _meetings(near, _common(near), bucket_count(near)).distinct().checkpoint()
 
     def with_class(pairs: DataFrame, table: DataFrame) -> DataFrame:
         for side in ("a", "b"):
@@ -229,26 +298,17 @@ def similar_documents(documents: DataFrame) -> DataFrame:
         """
         dealt = candidates.withColumn("bucket", F.pmod(F.xxhash64("b"), F.lit(tasks)))
         needed = dealt.select("bucket", F.explode(F.array("a", "b")).alias("signature")).groupBy("signature").agg(F.collect_set("bucket").alias("tasks"))
-        chosen = classes.join(needed, "signature").select("signature", "first.id", "first.tag", "tasks")
-        made = texts.join(chosen, ["id", "tag"]).select("signature", "tasks", "text").mapInArrow(sets, "tasks array<long>, signature long, shingles binary")
+        made = near.join(needed, "signature").select("signature", "tasks", "text").mapInArrow(sets, "tasks array<long>, signature long, shingles binary")
         made = made.select(F.explode("tasks").alias("task"), "signature", "shingles")
         return dealt.groupBy("bucket").cogroup(made.groupBy("task")).applyInArrow(_linked, "a long, b long")
 
-    # One pair for each class ties most groups together; the others matter only where they would join two groups.
-    ties = pairs.groupBy("b").agg(F.min("a").alias("a"))
-    links = verified(ties).checkpoint()
-    labels = components(links)
-    rest = pairs.join(ties, ["a", "b"], "left_anti")
-    for side in ("a", "b"):
-        rest = rest.join(labels.select(F.col("node").alias(side), F.col("label").alias(f"{side}_label")), side, "left")
-    rest = rest.where("coalesce(a_label, a) <> coalesce(b_label, b)").select("a", "b").checkpoint()
-    links = links.unionByName(verified(rest)).checkpoint()
+    links = verified(pairs).checkpoint()
     labels = components(links).withColumnRenamed("node", "signature")
     crowds = met.where("crowd <> 0").select("crowd", F.col("b").alias("signature")).distinct()
     named = crowds.join(labels, "signature", "left").withColumn("label", F.coalesce("label", "signature"))
     open_crowds = named.groupBy("crowd").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least <> most").select("crowd")
-    apart = named.join(open_crowds, "crowd").join(points, "signature").groupBy("crowd").applyInArrow(_apart, "a long, b long")
-    links = links.unionByName(verified(apart.distinct().checkpoint())).checkpoint()
+    apart = _apart(named.join(open_crowds, "crowd").join(points.select("signature", "n"), "signature"), points).checkpoint()
+    links = links.unionByName(verified(apart)).checkpoint()
     labels = components(links).withColumnRenamed("node", "signature")
     labelled = described.join(labels, "signature", "left").withColumn("label", F.coalesce("label", "signature"))
     least = labelled.where("n > 0").groupBy("label").agg(F.min("id").alias("component_id"))
