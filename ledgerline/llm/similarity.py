@@ -141,6 +141,7 @@ def _apart(members: DataFrame, points: DataFrame) -> DataFrame:
     dealt = members.join(blocks, ["crowd", "level"]).join(asks, "crowd").withColumn("block", salt("blocks")).withColumn("ask", every("asks"))
     near = members.where("outside").withColumn("level", F.explode(F.array(*[F.col("level") + k for k in (-1, 0, 1)])))
     near = near.join(blocks, ["crowd", "level"]).join(asks, "crowd").withColumn("ask", salt("asks")).withColumn("block", every("blocks"))
+    dealt = dealt.join(near.select("crowd", "level").distinct().toDF("crowd", "level"), ["crowd", "level"], "left_semi")  # levels that nobody asks stay behind
     # New names on one side keep the two apart, as both come from one table.
     near = near.join(points, "signature").select(*[F.col(c).alias(f"{c}_") for c in (*cell, *kept)]).toDF(*cell, *kept)
     return dealt.join(points, "signature").select(*cell, *kept).groupBy(*cell).cogroup(near.groupBy(*cell)).applyInArrow(_near_pairs, "a long, b long").distinct()
@@ -164,7 +165,8 @@ def _with_partners(texts: DataFrame, classes: DataFrame, buckets: int) -> DataFr
             counted = [x[_counted(x)] for x in sets.values()]
             owner = np.repeat(np.arange(len(counted)), [len(x) for x in counted])
             if len(owner):
-                hashes, none = np.concatenate(counted) << np.uint64(1), np.zeros(len(owner), np.int64)
+                hashes, none = np.concatenate(counted), np.zeros(len(owner), np.int64)
+                hashes = (hashes << np.uint64(1)) | ((hashes >> np.uint64(40)) & np.uint64(1))  # their first bit is always 0
                 yield posting_rows(hashes, owner, none, np.array([*sets], np.int64), np.zeros(len(sets), np.int32), buckets, 3)
 
     def count(group: pa.Table) -> pa.Table:
@@ -175,11 +177,22 @@ def _with_partners(texts: DataFrame, classes: DataFrame, buckets: int) -> DataFr
         shared = np.zeros(1 << 24, bool)
         shared[slot[last[slot] != name]] = True
         begin = np.flatnonzero(np.r_[True, np.diff(signature) != 0][: len(signature)])
-        found = np.add.reduceat(shared[slot].astype(np.int64), begin) if len(begin) else begin
-        return pa.table([pa.array(signature[begin][found > 0]), pa.array(found[found > 0])], ["signature", "shared"])
+        found = (np.add.reduceat(shared[slot].astype(np.int64), begin) if len(begin) else begin).astype(np.uint32)
+        who, found = signature[begin][found > 0], found[found > 0]
+        part = np.mod(who, parts)
+        each = [np.flatnonzero(part == k) for k in range(parts)]
+        packed = [pa.array([pack(x[rows]) for rows in each], pa.binary()) for x in (who, found)]
+        return pa.table([pa.array(range(parts), pa.int32()), *packed], ["part", "signatures", "counts"])
 
+    def add(group: pa.Table) -> pa.Table:
+        who, found = (np.concatenate([unpack(x.as_buffer(), kind) for x in group.column(c)]) for c, kind in (("signatures", np.int64), ("counts", np.uint32)))
+        each, number = np.unique(who, return_inverse=True)
+        return pa.table([pa.array(each), pa.array(np.bincount(number, found, len(each)).astype(np.int64))], ["signature", "shared"])
+
+    parts = buckets // 8 + 1  # a bucket's counts are packed into one row for each of these
     postings = texts.select("text").mapInArrow(post, POSTINGS)
-    shared = postings.groupBy("bucket").applyInArrow(count, "signature long, shared long").groupBy("signature").agg(F.sum("shared").alias("shared"))
+    counts = postings.groupBy("bucket").applyInArrow(count, "part int, signatures binary, counts binary")
+    shared = counts.groupBy("part").applyInArrow(add, "signature long, shared long")
     enough = (F.col("first.need") <= 0) | (F.col("shared") >= F.col("first.need"))
     chosen = classes.join(shared, "signature", "left").where(enough).select("signature", "first.id", "first.tag", "first.n").checkpoint()
     chosen = F.broadcast(chosen) if chosen.count() <= _BROADCAST_CLASSES else chosen

@@ -6,9 +6,8 @@ class, equally long.  A window of text that compresses better with the toxic dic
 is evidence; a logistic calibration of the windows' savings, fitted on labelled texts
 that the dictionaries have not seen, gives the score.
 
-A dictionary can only shorten a window that shares a short string with it.  Words that
-share none with the toxic ending have the same cost under both dictionaries, so windows
-are taken over the others; a bit table finds those in one pass over the bytes.
+Windows are taken only over words that share a short string with the toxic ending, found with a
+bit table in one pass over the bytes.  All other words count as no evidence and are not compressed.
 """
 
 from __future__ import annotations
