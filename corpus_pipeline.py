@@ -21,31 +21,35 @@ from ledgerline.llm.toxicity import labelled_sample, score_toxicity, train_toxic
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are more likely toxic than not go; the model learns from the labelled ones."""
+    """Documents that are more likely toxic than not go; the model learns from the labelled ones.
+
+    Scoring flags documents from 0.3 on, for review; removal is final, so it takes more evidence.  Null and empty texts
+    and repeated rows stay.
+    """
     model = train_toxicity(*labelled_sample(docs, spark.read.parquet(f"{folder}/labels.parquet"), F.lit(True)))
     return score_toxicity(docs, model, "_toxicity").where("_toxicity < 0.5").drop("_toxicity")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate class stays."""
+    """One document of each near-duplicate class stays; every text without words stays, rows that repeat id and text once."""
     return one_of_each_class(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Passages of 20 words and more stay only where they first stand."""
+    """Passages of 20 words and more stay only where they first stand; null and empty texts stay as they are."""
     cut = cut_repeats(docs)
     changed = F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", changed).select(*docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents go when at least a twentieth of their words stand in benchmark passages."""
+    """Documents go when at least a twentieth of their words stand in benchmark passages; texts without words stay."""
     found = contaminated_documents(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     return only(docs, found.where("contaminated"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The remaining documents, interleaved by source."""
+    """The remaining documents, interleaved by source; null and empty texts are placed like others."""
     return mix_sources(docs)
 
 
