@@ -8,7 +8,8 @@ block away from its exact share.
 
 Weights are exact fractions, so no error adds up over a long corpus.  A phase ends when a source
 runs out; the others go on with their weights in proportion, so every document is placed once.
-The slots are worked out on the driver, at three numbers a block.
+The slots are worked out on the driver, at three numbers a block.  Blocks grow with the corpus, so
+there are never many more than half a million, and so do the parts that single tasks put in order.
 """
 
 from __future__ import annotations
@@ -23,8 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Parts of a source whose running text length is summed on its own.
-_PARTS = 1024
+#: Shortest block, in characters, where none is given.
+_BLOCK_CHARS = 65_536
+#: A corpus is cut into about this many blocks at most; longer ones follow from it.
+_MOST_BLOCKS = 1 << 19
+#: Blocks in a part of a source, whose running text length one task sums.
+_PART_BLOCKS = 4
 
 
 def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, np.ndarray]:
@@ -53,32 +58,33 @@ def schedule(blocks: dict[str, int], weights: dict[str, float]) -> dict[str, np.
     return {k: np.array(x, np.int64).reshape(-1, 3) for k, x in placed.items()}
 
 
-def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, block_chars: int = 65_536) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, block_chars: int | None = None) -> DataFrame:
     """The documents in mixed order, with ``mix_slot``, ``mix_release`` and ``mix_deadline`` (replaced if present).
 
     ``weights`` are by source; by default they follow the square root of a source's text.  Sources without a
     positive weight come after all others.  A null source is a source of its own (``""`` in ``weights``); null and
-    empty texts are placed like others.  An empty table stays empty.
+    empty texts are placed like others.  An empty table stays empty.  Without ``block_chars``, a block has 65,536
+    characters, or more in a corpus of over 34 billion.
     """
     spark = documents.sparkSession
     documents = documents.drop("mix_slot", "mix_release", "mix_deadline")
-    order = F.xxhash64("doc_id", "text")
-    dealt = documents.select(
-        "*",
-        F.coalesce(F.col("source").cast("string"), F.lit("")).alias("_source"),
-        order.alias("_order"),
-        F.pmod(order, F.lit(_PARTS)).cast("int").alias("_part"),
-        (F.coalesce(F.length("text"), F.lit(0)) + 1).cast("bigint").alias("_chars"),
+    source = F.coalesce(F.col("source").cast("string"), F.lit("")).alias("_source")
+    chars = (F.coalesce(F.length("text"), F.lit(0)) + 1).cast("bigint").alias("_chars")
+    totals = dict(documents.select(source, chars).groupBy("_source").agg(F.sum("_chars")).orderBy("_source").collect())
+    block_chars = block_chars or max(_BLOCK_CHARS, sum(totals.values()) // _MOST_BLOCKS)
+    weights = {k: n**0.5 for k, n in totals.items()} if weights is None else weights
+    cuts = pa.table({"_source": pa.array([*totals], pa.string()), "_parts": pa.array([-(-n // (block_chars * _PART_BLOCKS)) for n in totals.values()], pa.int64())})
+    dealt = (
+        documents.select("*", source, F.xxhash64("doc_id", "text").alias("_order"), chars)
+        .join(F.broadcast(spark.createDataFrame(cuts)), "_source")
+        .withColumn("_part", F.pmod("_order", "_parts"))
     )
     sizes: dict[str, list[tuple[int, int]]] = {}
-    for source, part, chars in dealt.groupBy("_source", "_part").agg(F.sum("_chars")).orderBy("_source", "_part").collect():
-        sizes.setdefault(source, []).append((part, chars))
-    totals = {k: sum(n for _, n in x) for k, x in sizes.items()}
-    if weights is None:
-        weights = {k: n**0.5 for k, n in totals.items()}
+    for name, part, length in dealt.groupBy("_source", "_part").agg(F.sum("_chars")).orderBy("_source", "_part").collect():
+        sizes.setdefault(name, []).append((part, length))
     slots = schedule({k: -(-n // block_chars) for k, n in totals.items()}, weights)
     begins = [(k, part, at) for k, x in sizes.items() for (part, _), at in zip(x, accumulate((n for _, n in x), initial=0), strict=False)]
-    parts = pa.table({n: pa.array([b[i] for b in begins], t) for i, (n, t) in enumerate([("_source", pa.string()), ("_part", pa.int32()), ("_begin", pa.int64())])})
+    parts = pa.table({n: pa.array([b[i] for b in begins], t) for i, (n, t) in enumerate([("_source", pa.string()), ("_part", pa.int64()), ("_begin", pa.int64())])})
     rows = np.concatenate([np.zeros((0, 3), np.int64), *slots.values()])
     blocks = pa.table(
         {

@@ -55,7 +55,8 @@ def original_id(column: str = "id") -> Column:
 def only(documents: DataFrame, found: DataFrame, how: str) -> DataFrame:
     """The documents with (``left_semi``) or without (``left_anti``) a row of the keyed table ``found``."""
     number = F.coalesce(documents["doc_id"].cast("bigint"), F.lit(NO_ID))
-    return documents.join(found.select("id", "tag"), (number == F.col("id")) & (F.hash(number, documents["text"]) == F.col("tag")), how)
+    found = found.select(F.col("id").alias("_found_id"), F.col("tag").alias("_found_tag"))
+    return documents.join(found, (number == F.col("_found_id")) & (F.hash(number, documents["text"]) == F.col("_found_tag")), how)
 
 
 class Slice(NamedTuple):

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.llm import similarity
+from ledgerline.llm import mixing, similarity
 from ledgerline.llm.contamination import contaminated_documents
 from ledgerline.llm.fingerprints import compared_fingerprints
 from ledgerline.llm.languages import identify_languages, train_languages
@@ -191,6 +191,14 @@ def test_mixing_keeps_all_documents(documents):
     assert mix_sources(documents.limit(0)).count() == 0
 
 
+def test_blocks_grow_with_the_corpus(documents, monkeypatch):
+    monkeypatch.setattr(mixing, "_BLOCK_CHARS", 10)
+    monkeypatch.setattr(mixing, "_MOST_BLOCKS", 64)
+    mixed = mix_sources(documents)
+    assert sorted(r.doc_id for r in mixed.collect()) == sorted(texts_of(documents))
+    assert 16 < mixed.agg(F.max("mix_slot")).first()[0] < 64 + 4
+
+
 def test_fingerprints(documents):
     texts = list(texts_of(documents).items())
     got = {r.doc_id: r for r in compared_fingerprints(documents).collect()}
