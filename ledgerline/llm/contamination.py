@@ -26,11 +26,14 @@ from ledgerline.llm.texts import ALPHANUMERIC, LOWER, Lookup, Slice, keyed, orig
 
 #: Benchmark text broadcast at once.
 BLOCK_BYTES = 16 << 20
+#: Document text whose words are looked up at once.
+_SLICE_BYTES = 1 << 19
 
 
 def _words(part: Slice):
-    found = words(LOWER[part.data], part.start, ALPHANUMERIC)
-    return found, word_hashes(LOWER[part.data], found)
+    data = LOWER[part.data]
+    found = words(data, part.start, ALPHANUMERIC)
+    return found, word_hashes(data, found)
 
 
 def _item_words(items: DataFrame) -> tuple[list[str], list[np.ndarray]]:
@@ -51,7 +54,7 @@ def term_counts(documents: DataFrame, terms: Lookup) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(terms.hashes), np.int64)
-        for part in slices(batches):
+        for part in slices(batches, size=_SLICE_BYTES):
             total += np.bincount(terms.find(_words(part)[1])[1], minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["term", "n"])
@@ -66,7 +69,7 @@ def positional_index(documents: DataFrame, terms: Lookup, anchors: np.ndarray, r
     """``(id, tag, n_words, terms, places)``: where the terms stand, up to ``reach`` words from an anchor term."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size=_SLICE_BYTES):
             found, hashes = _words(part)
             at, term = terms.find(hashes)
             near = np.zeros(len(hashes) + 1, np.int64)

@@ -84,6 +84,8 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = 2
             to = max(at + 1, int(np.searchsorted(start, start[at] + size, "right")) - 1)
             yield Slice(batch.slice(at, to - at), data[start[at] : start[to]], start[at : to + 1] - start[at])
             at = to
+        del batch, data, start
+        pa.default_memory_pool().release_unused()  # Python workers live on, and tasks share an executor's memory
 
 
 class Words(NamedTuple):
@@ -122,7 +124,9 @@ class Spans:
             Spans._up = np.cumprod(np.r_[np.uint64(1), np.full(n, _STEP)])
             Spans._down = np.cumprod(np.r_[np.uint64(1), np.full(n, _STEP_INVERSE)])
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * Spans._up[: len(data)], out=self.sums[1:])
+        codes = _BYTE_CODES[data]
+        codes *= Spans._up[: len(data)]
+        np.cumsum(codes, out=self.sums[1:])
 
     def hashes(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mixed((self.sums[end] - self.sums[begin]) * Spans._down[begin])
