@@ -4,7 +4,7 @@ The stored warehouse reflects the weekly runs up to ``LAST_RUN``; the next
 run's clock is ``NEXT_RUN_CLOCK``; the landed feed files end with the run of
 ``FEED_RUN_CLOCK``.  Type-2 versions start on run dates, the first of which
 is ``FIRST_VERSIONED_RUN``; runs from ``FIRST_BAD_RUN`` on are those that an undo
-takes back.  Every job takes these as overridable parameters
+takes back.  Customers without a sale since ``LAST_ACTIVE_DAY`` count as gone.  Every job takes these as overridable parameters
 and never reads the wall clock, so a rerun gives the same result.
 """
 
@@ -15,6 +15,7 @@ import datetime as dt
 FIRST_VERSIONED_RUN = dt.date(2025, 6, 2)
 FIRST_BAD_RUN = dt.date(2026, 3, 16)
 LAST_RUN = dt.date(2026, 3, 30)
+LAST_ACTIVE_DAY = dt.date(2025, 10, 1)
 SNAPSHOT_DAY = dt.date(2026, 1, 5)
 NEXT_RUN_CLOCK = dt.datetime(2026, 4, 6, 6, 0, 0)
 NEXT_RUN = NEXT_RUN_CLOCK.date()

@@ -1,4 +1,4 @@
-"""Customers over time: who is stored twice, merging them, and where each has lived.
+"""Customers over time: who is stored twice, merging them, where each has lived, and erasing those who left.
 
 Emails that are equal after strip and lower-case belong to one customer; an
 email that is missing, blank or ``nan`` says nothing about who someone is.
@@ -6,13 +6,17 @@ email that is missing, blank or ``nan`` says nothing about who someone is.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.rules import email_present
 from ledgerline.functions.text import normalize_email, strip_text
+from ledgerline.operators.components import components
 from ledgerline.operators.ordering import hot_keys, key_runs, number_within_key, shift_within_key
 from ledgerline.operators.reports import MONEY_TOTAL
+from ledgerline.plans import calendar
 from ledgerline.plans.jobs import _finish, _lines, _run, _table
 from ledgerline.plans.reference_sql import _LINES, _present, _strip
 from ledgerline.plans.validation import UNKNOWN_CITY
@@ -77,6 +81,55 @@ def city_history(lines: DataFrame, min_hot_rows: int | None = None) -> DataFrame
     )
 
 
+def unify_people(records: DataFrame) -> DataFrame:
+    """``(kind, identifier, person_id)`` of every customer number and email in ``records (number, email)``.
+
+    A number and an email on one record belong to one person, and so does everything that a chain of records
+    joins.  ``person_id`` is the person's lowest number; an email that never stands beside a number has none.
+    Each email links its numbers to the lowest of them, so a shared email adds one link a number, not one a pair.
+    """
+    email = F.when(email_present("email"), normalize_email("email")).alias("email")
+    records = records.select("number", email).distinct().checkpoint()
+    together = records.where(F.col("number").isNotNull() & F.col("email").isNotNull())
+    lowest = together.groupBy("email").agg(F.min("number").alias("lowest")).checkpoint()
+    links = together.join(lowest, "email").where("number <> lowest").select(F.col("number").alias("a"), F.col("lowest").alias("b"))
+    people = components(links)
+    numbers = records.where(F.col("number").isNotNull()).select("number").distinct().join(people, F.col("number") == F.col("node"), "left")
+    emails = records.where(F.col("email").isNotNull()).select("email").distinct().join(lowest, "email", "left")
+    emails = emails.join(people, F.col("lowest") == F.col("node"), "left")
+    return numbers.select(
+        F.lit("number").alias("kind"), F.col("number").cast("string").alias("identifier"), F.coalesce("label", "number").alias("person_id")
+    ).unionByName(emails.select(F.lit("email").alias("kind"), F.col("email").alias("identifier"), F.coalesce("label", "lowest").alias("person_id")))
+
+
+def judge_activity(customers: DataFrame, history: DataFrame, day: dt.date) -> DataFrame:
+    """The customers with ``person``, their usable email, and ``active``: they have a sale dated ``day`` or later."""
+    buyers = history.where(F.col("sale_date") >= F.lit(day)).select("customer_id").distinct().withColumn("_bought", F.lit(True))
+    person = F.when(email_present("email"), normalize_email("email"))
+    judged = customers.withColumn("person", person).join(buyers, "customer_id", "left")
+    return judged.withColumn("active", F.col("_bought").isNotNull()).drop("_bought")
+
+
+def erase_customers(judged: DataFrame, active_people: DataFrame) -> DataFrame:
+    """All customers with ``erased``; name, email and city go where neither they nor one with their email is active.
+
+    The state stays, so that counts by state remain right.  ``judged`` is the result of ``judge_activity`` and
+    ``active_people`` the distinct ``person`` of its active rows, both written tables.
+    """
+    found = judged.join(active_people.withColumn("_known", F.lit(True)), "person", "left")
+    erased = ~F.col("active") & F.col("_known").isNull()
+    kept = {c: F.when(~erased, F.col(c)).alias(c) for c in ("name", "email", "city")}
+    return found.select("customer_id", kept["name"], kept["email"], kept["city"], "state", erased.alias("erased"))
+
+
+def erase_raw_customers(raw_customers: DataFrame, erased_people: DataFrame) -> DataFrame:
+    """The raw customers without name, email and city where the email is one of ``erased_people (person)``."""
+    found = raw_customers.withColumn("person", normalize_email("email")).join(erased_people.withColumn("_gone", F.lit(True)), "person", "left")
+    gone = F.col("_gone").isNotNull()
+    hidden = {c: F.when(~gone, F.col(c)) for c in ("name", "email", "city")} | {"flag_valid": F.col("flag_valid") & ~gone}
+    return found.withColumns(hidden).select(*raw_customers.columns)
+
+
 def _duplicates(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
     run = _run(spark, "merge_customers", folder)
     return materialize(duplicate_customers(_table(spark, folder, "customer_dim")), f"{run}/duplicates"), run
@@ -102,6 +155,25 @@ def customer_city_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return city_history(_lines(spark, folder))
 
 
+def unify_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which customer numbers and emails of the feed and the customer table belong to one person."""
+    lines = _table(spark, folder, "feed_rows", optional=True).select(F.col("customer_ref").alias("number"), "email")
+    return unify_people(lines.unionByName(_table(spark, folder, "customer_dim").select(F.col("customer_id").alias("number"), "email")))
+
+
+def erase_inactive_customers_job(spark: SparkSession, folder: str, day: dt.date = calendar.LAST_ACTIVE_DAY) -> DataFrame:
+    """Erase who bought nothing since ``day`` from both customer tables; sales stay.  Returns all customers."""
+    run = _run(spark, "erase_inactive_customers", folder, day)
+    judged = materialize(judge_activity(_table(spark, folder, "customer_dim"), _table(spark, folder, "sale_history"), day), f"{run}/judged")
+    active = materialize(judged.where("active and person is not null").select("person").distinct(), f"{run}/active_people")
+    customers = materialize(erase_customers(judged, active), f"{run}/customer_dim")
+    gone = judged.where("person is not null").join(active, "person", "left_anti").select("person").distinct()
+    gone = materialize(gone, f"{run}/erased_people")
+    materialize(erase_raw_customers(_table(spark, folder, "raw_customer_rows"), gone), f"{run}/raw_customer_rows")
+    _finish(spark, folder, run, {"customer_dim": "customer_dim", "raw_customer_rows": "raw_customer_rows"})
+    return customers
+
+
 _DUPLICATES = f"""
 known AS (SELECT *, lower({_strip("email")}) AS key FROM customer_dim WHERE {_present("email")}),
 shared AS (SELECT key, min(customer_id) AS kept_id FROM known GROUP BY key HAVING count(*) > 1),
@@ -131,3 +203,15 @@ SELECT email, row_number() OVER w AS version, city, received_at::DATE AS valid_f
   lead(line_no) OVER w IS NULL AS is_current
 FROM moves WINDOW w AS (PARTITION BY email ORDER BY _at, feed_file, line_no)
 """
+
+ERASE_INACTIVE_CUSTOMERS_SQL = f"""
+WITH judged AS (
+  SELECT *, CASE WHEN {_present("email")} THEN lower({_strip("email")}) END AS person,
+    customer_id IN (SELECT customer_id FROM sale_history WHERE sale_date >= DATE '2025-10-01') AS active
+  FROM customer_dim
+),
+final AS (SELECT *, NOT bool_or(active) OVER (PARTITION BY person, CASE WHEN person IS NULL THEN customer_id END) AS erased FROM judged)
+SELECT customer_id, CASE WHEN NOT erased THEN name END AS name, CASE WHEN NOT erased THEN email END AS email,
+  CASE WHEN NOT erased THEN city END AS city, state, erased
+FROM final
+"""

@@ -1,4 +1,4 @@
-"""Repairs of the sales tables: taking loads back, comparing layers, finding lost customers.
+"""Repairs of the sales tables: taking loads back, rebuilding the history, comparing layers, finding lost customers.
 
 All of them judge raw sales by the rules of the weekly validation, but of any age.
 """
@@ -10,8 +10,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.text import normalize_email
 from ledgerline.operators.merge import undo_merges
-from ledgerline.operators.ordering import last_per_key
+from ledgerline.operators.ordering import hot_keys, key_runs, last_per_key, number_within_key, shift_within_key
 from ledgerline.plans import calendar, validation
 from ledgerline.plans.jobs import _finish, _run, _table
 from ledgerline.plans.reference_sql import _status, _strip, _title
@@ -67,6 +68,39 @@ def recover_orphans(raw_sales: DataFrame, raw_customers: DataFrame) -> DataFrame
     )
 
 
+def curated_owners(raw_customers: DataFrame, customers: DataFrame) -> DataFrame:
+    """``(raw_customer_id, owner)``: the curated customer with the raw customer's email, the lowest id on ties."""
+    by_email = customers.groupBy(normalize_email("email").alias("email")).agg(F.min("customer_id").alias("owner"))
+    return raw_customers.select("raw_customer_id", normalize_email("email").alias("email")).join(by_email, "email").drop("email")
+
+
+def rebuild_history(raw_sales: DataFrame, raw_customers: DataFrame, owners: DataFrame, min_hot_rows: int | None = None) -> DataFrame:
+    """Numbered status versions of every order, from all valid raw sales in the order they were staged.
+
+    A raw sale without an order number is an order of its own.  ``owners`` is the written result of
+    ``curated_owners``, so that a customer with very many sales can be split; an order with very many
+    rows is cut into runs.  Sales without a curated customer stay, with a null ``customer_id``.
+    """
+    valid = valid_raw_sales(raw_sales, raw_customers)
+    orders = valid.where(F.col("sale_ref").isNotNull())
+    hot = hot_keys(raw_sales, "sale_ref", min_hot_rows)
+    if hot is not None:
+        orders = key_runs(orders, "sale_ref", hot, F.col("raw_sale_id"))
+    changes = shift_within_key(orders, "sale_ref", ["raw_sale_id"], ["status"], "_before")
+    changes = changes.where(F.col("_before").isNull() | (F.col("_before.status") != F.col("status"))).drop("_before")
+    if hot is not None:
+        changes = changes.checkpoint()  # the numbering and the last versions both read the changes
+    versions = number_within_key(changes, "sale_ref", ["raw_sale_id"], "version")
+    versions = shift_within_key(versions, "sale_ref", ["raw_sale_id"], ["version"], "_next", step=-1)
+    versions = versions.withColumn("is_current", F.col("_next").isNull()).drop("_next", "_hot", "_run")
+    single = valid.where(F.col("sale_ref").isNull()).withColumns({"version": F.lit(1).cast("bigint"), "is_current": F.lit(True)})
+    owned = versions.unionByName(single).withColumnRenamed("customer_id", "raw_customer_id").join(owners, "raw_customer_id", "left")
+    return owned.select(
+        "raw_sale_id", F.col("sale_ref").cast("string").alias("sale_key"), "version", F.col("owner").alias("customer_id"),
+        "sale_date", "amount", "status", "is_current",
+    )
+
+
 def undo_weekly_runs_job(spark: SparkSession, folder: str, day: dt.date = calendar.FIRST_BAD_RUN) -> DataFrame:
     """The sales history before all runs from ``day`` on; writes a new table."""
     run = _run(spark, "undo_weekly_runs", folder, day)
@@ -89,6 +123,14 @@ def recover_orphan_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     return repaired
 
 
+def rebuild_sales_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The status history of every order from the raw sales alone, for when the curated one is lost; writes a new table."""
+    run = _run(spark, "rebuild_sales_history", folder)
+    raw_sales, raw_customers, customers = (_table(spark, folder, name) for name in ("raw_sale_rows", "raw_customer_rows", "customer_dim"))
+    owners = materialize(curated_owners(raw_customers, customers), f"{run}/owners")
+    return materialize(rebuild_history(raw_sales, raw_customers, owners), f"{run}/rebuilt_history")
+
+
 UNDO_WEEKLY_RUNS_SQL = """
 SELECT * REPLACE (CASE WHEN valid_to >= DATE '2026-03-16' THEN NULL ELSE valid_to END AS valid_to,
   coalesce(valid_to >= DATE '2026-03-16', false) OR is_current AS is_current)
@@ -124,3 +166,19 @@ SELECT raw_sale_id, CASE WHEN orphan AND found IS NOT NULL THEN found ELSE raw_c
   amount, status, flag_valid OR (orphan AND found IS NOT NULL) AS flag_valid, orphan AND found IS NOT NULL AS recovered
 FROM judged LEFT JOIN named USING (sale_ref)
 """
+
+REBUILD_SALES_HISTORY_SQL = f"""
+WITH good AS (
+  SELECT raw_customer_id, lower({_strip("email")}) AS email FROM raw_customer_rows
+  WHERE contains(lower({_strip("email")}), '@') AND {_title(_strip("coalesce(name, '')"))} <> ''
+),
+owners AS (SELECT lower({_strip("email")}) AS email, min(customer_id) AS customer_id FROM customer_dim GROUP BY 1),
+valid AS (
+  SELECT raw_sale_id, sale_ref, CASE WHEN sale_ref IS NULL THEN raw_sale_id END AS own, email, sale_date, amount, {_status("status")} AS mapped
+  FROM raw_sale_rows JOIN good USING (raw_customer_id) WHERE {_status("status")} IS NOT NULL AND sale_date IS NOT NULL AND amount >= 0
+),
+changes AS (SELECT * FROM valid QUALIFY mapped IS DISTINCT FROM lag(mapped) OVER (PARTITION BY sale_ref, own ORDER BY raw_sale_id))
+SELECT raw_sale_id, sale_ref::VARCHAR AS sale_key, row_number() OVER w AS version, customer_id, sale_date, amount, mapped AS status,
+  lead(raw_sale_id) OVER w IS NULL AS is_current
+FROM changes LEFT JOIN owners USING (email) WINDOW w AS (PARTITION BY sale_ref, own ORDER BY raw_sale_id)
+"""

@@ -15,6 +15,8 @@ from ledgerline.plans.reference_sql import REFERENCE_SQL
 EXTRA_SQL = {
     "late_rate_by_state": (insights.late_rate_by_state_job, insights.LATE_RATE_BY_STATE_SQL),
     "status_dwell_days": (insights.status_dwell_days_job, insights.STATUS_DWELL_DAYS_SQL),
+    "monthly_sales_report": (insights.monthly_sales_report_job, insights.MONTHLY_SALES_REPORT_SQL),
+    "customer_cohorts": (insights.customer_cohorts_job, insights.CUSTOMER_COHORTS_SQL),
 }
 
 JOBS = {
