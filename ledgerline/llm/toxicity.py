@@ -108,11 +108,11 @@ def _features(picked: list[list[bytes]], n_words: np.ndarray, model: ToxicityMod
 
 def _document_words(texts: list[str]) -> list[list[bytes]]:
     batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-    out = []
+    out, known = [], {}  # every word is kept once, however often it stands
     for part in slices([batch]):
         text, found = _lowered_words(part.data, part.start)
         whole = text.tobytes()
-        each = [whole[b:e] for b, e in zip(found.begin.tolist(), found.end.tolist(), strict=True)]
+        each = [known.setdefault(whole[b:e], whole[b:e]) for b, e in zip(found.begin.tolist(), found.end.tolist(), strict=True)]
         out += [each[a:b] for a, b in zip(found.first[:-1].tolist(), found.first[1:].tolist(), strict=True)]
     return out
 
