@@ -1,17 +1,16 @@
 """Toxic text by compression distance.
 
-Two zstandard dictionaries are built from labelled texts, one toxic and one ordinary.
-They share a base trained on ordinary prose and end with the words that tell their own
-class, equally long.  A window of text that compresses better with the toxic dictionary
-is evidence; a logistic calibration of the windows' savings, fitted on labelled texts
-that the dictionaries have not seen, gives the score.
-
-Windows are taken only over words that share a short string with the toxic ending, found with a
-bit table in one pass over the bytes.  All other words count as no evidence and are not compressed.
+Two zstandard dictionaries are trained on labelled texts.  Both start with the same ordinary
+prose.  The toxic one ends with strings from toxic texts that ordinary texts hardly use, the
+other with filler of the same length, so plain prose costs the same under both.  Every text is
+cut into short windows from end to end, and each window is compressed with either dictionary:
+what the toxic one saves is evidence.  A logistic calibration on labelled texts that the
+dictionaries have not seen turns the savings into a score.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,11 +21,16 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.texts import LOWER, slices, words
+from ledgerline.llm.texts import LOWER, NOT_SPACE, rolling_words, slices, word_hashes, words
 
 _LETTERS = ((np.arange(256) >= 97) & (np.arange(256) <= 122)) | (np.arange(256) >= 128)
-_SHARED = 5  #: bytes that a window must share with a dictionary to gain from it
-_PRELUDE = 64  #: bytes of the common base before each window, so that short windows are compressed at all
+_LOWER_LETTERS = bytes(np.where(_LETTERS[LOWER], LOWER, 32).astype(np.uint8))
+_SHORTEST, _LONGEST = 6, 9  #: bytes of the word beginnings that are compared, the space before the word included
+_DICTIONARY = 4096  #: bytes of ordinary prose in both dictionaries, and at most as many of toxic strings
+_PROSE = 1 << 20  #: bytes of whole texts that the ordinary part is trained on
+_PRELUDE = 64  #: bytes of the ordinary part before each window, so that short windows are compressed at all
+_END = b"\n" * 8  #: after each window, as zstandard looks for no matches that begin in the last eight bytes
+_COPY_FACTORS = np.array([1, 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -34,128 +38,117 @@ class ToxicityModel:
     toxic: bytes
     ordinary: bytes
     prelude: bytes
-    shared: frozenset[bytes]
-    weights: tuple[float, ...]
-    window: int = 4
-
-
-def _lowered_words(data: np.ndarray, start: np.ndarray):
-    """Bytes with every non-letter as a space and a space around each text, the words, and each text's first word."""
-    text = np.where(_LETTERS[LOWER[data]], LOWER[data], np.uint8(32))
-    text = np.insert(text, start, 32)
-    found = words(text, start + np.arange(len(start)), _LETTERS)
-    return text, found
-
-
-def _telling_words(data: np.ndarray, start: np.ndarray, shared: frozenset[bytes], table: np.ndarray):
-    """Per text the words that share a string with the toxic ending, and the number of all words."""
-    text, found = _lowered_words(data, start)
-    picked: list[list[bytes]] = [[] for _ in range(len(start) - 1)]
-    if len(text) >= _SHARED:
-        at = np.flatnonzero(table[_gram_slots(text)])
-        at = np.unique(np.searchsorted(found.begin, at + 1, "right") - 1)
-        at = at[at >= 0]
-        owner = np.searchsorted(found.first, at, "right") - 1
-        whole = text.tobytes()
-        for k, row in zip(at.tolist(), owner.tolist(), strict=True):
-            word = whole[found.begin[k] - 1 : found.end[k] + 1]
-            if row < len(picked) and any(word[i : i + _SHARED] in shared for i in range(len(word) - _SHARED + 1)):
-                picked[row].append(word[1:-1])
-    return picked, np.diff(found.first)
-
-
-def _gram_slots(text: np.ndarray) -> np.ndarray:
-    n = len(text) - _SHARED + 1
-    code = np.zeros(n, np.uint64)
-    for i in range(_SHARED):
-        code = (code << np.uint64(8)) | text[i : i + n]
-    return (code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
-
-
-def _table(shared: frozenset[bytes]) -> np.ndarray:
-    table = np.zeros(1 << 20, bool)
-    for gram in shared:
-        table[_gram_slots(np.frombuffer(gram, np.uint8))] = True
-    return table
+    weights: tuple[float, ...] = ()
+    window: int = 32  #: bytes of text after which a window ends with its word
+
+
+def _plain(text: bytes) -> bytes:
+    """Lower-case words with one space before and after each."""
+    return re.sub(rb"  +", b" ", b" " + text.translate(_LOWER_LETTERS) + b" ")
+
+
+def _windows(text: bytes, size: int) -> Iterator[bytes]:
+    """The whole text in pieces of whole words; the space between two pieces belongs to both."""
+    at = 0
+    while at < len(text) - 1:
+        end = text.find(b" ", at + size)
+        end = len(text) - 1 if end < 0 else end
+        yield text[at : end + 1]
+        at = end
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        window_log=14, hash_log=12, chain_log=12, search_log=5, min_match=3, strategy=zstandard.STRATEGY_BTOPT,
+        window_log=14, hash_log=12, chain_log=12, search_log=5, min_match=_SHORTEST, strategy=zstandard.STRATEGY_LAZY2,
         write_content_size=False, write_checksum=False, write_dict_id=False,
     )
-    return zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(dictionary))
+    content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(compression_params=settings, dict_data=content)
+
 
+def _features(texts: Iterator[bytes], model: ToxicityModel) -> np.ndarray:
+    """Per text: a constant, the two largest savings, all clear savings, their share of the windows, and the length.
 
-def _features(picked: list[list[bytes]], n_words: np.ndarray, model: ToxicityModel) -> np.ndarray:
+    Texts without a clear saving, empty ones included, are all alike.
+    """
     toxic, ordinary = _compressor(model.toxic), _compressor(model.ordinary)
-    out = np.zeros((len(picked), 8))
-    out[:, 0] = 1
-    for row, found in enumerate(picked):
-        if not found:
-            continue
-        saved, share = [0, 0], [0.0]
-        for i in range(0, len(found), model.window):
-            text = model.prelude + b" " + b" ".join(found[i : i + model.window]) + b" "
-            saved.append(len(ordinary.compress(text)) - len(toxic.compress(text)))
-            share.append(saved[-1] / (len(text) - len(model.prelude)))
-        total = sum(saved)
-        saved.sort()
-        out[row, 1:6] = saved[-1] / 5, saved[-2] / 5, max(share) * 5, np.log1p(max(0, total)), np.log1p(len(found))
-        out[row, 6:] = np.log1p(n_words[row]), total / len(found)
-    return out
-
-
-def _document_words(texts: list[str]) -> list[list[bytes]]:
-    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-    out, known = [], {}  # every word is kept once, however often it stands
-    for part in slices([batch]):
-        text, found = _lowered_words(part.data, part.start)
-        whole = text.tobytes()
-        each = [known.setdefault(whole[b:e], whole[b:e]) for b, e in zip(found.begin.tolist(), found.end.tolist(), strict=True)]
-        out += [each[a:b] for a, b in zip(found.first[:-1].tolist(), found.first[1:].tolist(), strict=True)]
-    return out
-
-
-def train_toxicity(texts: list[str], toxic: list[int], ending_words: int = 400) -> ToxicityModel | None:
+    out = []
+    for text in texts:
+        pieces = (model.prelude + piece + _END for piece in _windows(_plain(text), model.window))
+        saved = np.fromiter((len(ordinary.compress(p)) - len(toxic.compress(p)) for p in pieces), np.int32)
+        saved = np.sort(np.append(saved, [0, 0]))
+        clear = saved[saved > 1]
+        evidence = (saved[-1] / 5, saved[-2] / 5, np.log1p(clear.sum()), 10 * len(clear) / len(saved), np.log1p(len(saved)))
+        out.append((1, *(evidence if len(clear) else [0] * 5)))
+    return np.array(out, float).reshape(-1, 6)
+
+
+def _without_copies(texts: list[bytes]) -> list[bytes]:
+    """Texts that share none of four smallest shingle hashes with an earlier one.
+
+    Copies of one toxic text would otherwise make all of its words look toxic.
+    """
+    seen: set[tuple[int, int]] = set()
+    kept = []
+    for text in texts:
+        data = np.frombuffer(text, np.uint8)
+        each = word_hashes(data, words(data, np.array([0, len(data)]), NOT_SPACE))
+        shingles = rolling_words(each, min(5, len(each))) if len(each) else np.zeros(1, np.uint64)
+        marks = {(k, int((shingles * factor).min())) for k, factor in enumerate(_COPY_FACTORS)}
+        if not marks & seen:
+            kept.append(text)
+        seen |= marks
+    return kept
+
+
+def _telling_beginnings(bad: list[bytes], good: list[bytes], lift: float) -> set[bytes]:
+    """Beginnings of words that at least ``lift`` times as large a share of toxic as of ordinary texts hold."""
+    least = max(4, 0.014 * len(bad))
+    telling: set[bytes] = set()
+    frequent: set[bytes] | None = None
+    for size in range(_SHORTEST, _LONGEST + 1):  # a longer beginning is frequent only where the shorter one is
+        def beginnings(text: bytes) -> set[bytes]:
+            spaced = (b" " + word + b" " for word in set(text.split()))
+            return {w[:size] for w in spaced if len(w) >= size and (frequent is None or w[: size - 1] in frequent)}
+
+        in_bad = Counter(b for text in bad for b in beginnings(text))
+        in_bad = {b: n for b, n in in_bad.items() if n >= least}
+        in_good = Counter(b for text in good for b in beginnings(text) if b in in_bad)
+        telling |= {b for b, n in in_bad.items() if n / len(bad) >= lift * (in_good[b] + 0.5) / len(good)}
+        frequent = set(in_bad)
+    return telling
+
+
+def _trained(samples: list[bytes], **settings: int) -> bytes:
+    try:
+        return zstandard.train_dictionary(_DICTIONARY, samples, level=3, **settings).as_bytes()[-_DICTIONARY:]
+    except zstandard.ZstdError:  # too little text to train on
+        return b"".join(samples)[-_DICTIONARY:]
+
+
+def train_toxicity(texts: list[str], toxic: list[int], lift: float = 10) -> ToxicityModel | None:
     """Dictionaries from two thirds of the texts, calibration on the rest; None without both classes."""
     label = np.array(toxic, np.int64)
-    each = _document_words(texts)
-    learn = np.arange(len(each)) % 3 != 2
-    bad = [x for x, y, use in zip(each, label, learn, strict=True) if y == 1 and use]
-    good = [x for x, y, use in zip(each, label, learn, strict=True) if y == 0 and use]
+    learn = np.arange(len(texts)) % 3 != 2
+    bad, good = (
+        _without_copies([_plain(t.encode()) for t, y, use in zip(texts, toxic, learn, strict=True) if use and y == kind])
+        for kind in (1, 0)
+    )
     if not bad or not good:
         return None
+    telling = _telling_beginnings(bad, good, lift)
 
-    def beginnings(document: list[bytes]) -> set[bytes]:
-        return {(b" " + w)[:n] for w in set(document) for n in (_SHARED, _SHARED + 1)}
-
-    in_bad, in_good = Counter(), Counter()
-    for documents, count in ((bad, in_bad), (good, in_good)):
-        for document in documents:
-            count.update(beginnings(document))
-    least = max(3, round(0.014 * len(bad)))
-    telling = {k for k, n in in_bad.items() if n >= least and n / len(bad) >= 30 * (in_good[k] + 0.5) / max(len(good), 60)}
-    words_bad = Counter(b" " + w for x in bad for w in set(x) if (b" " + w)[: _SHARED + 1] in telling or (b" " + w)[:_SHARED] in telling)
-    words_good = Counter(b" " + w for x in good for w in set(x))
-    endings = [b"".join(w for w, _ in reversed(sorted(c.items(), key=lambda x: (-x[1], x[0]))[:ending_words])) for c in (words_bad, words_good)]
-    size = min(map(len, endings))
-    prose = [b" " + b" ".join(x) for x in good]
-    try:
-        base = zstandard.train_dictionary(2048, prose, level=3).as_bytes()
-    except zstandard.ZstdError:  # too little text to train on
-        base = b"".join(prose)[-2048:]
-    ends = [e[len(e) - size :] for e in endings]
-    shared = frozenset(ends[0][i : i + _SHARED] for i in range(size - _SHARED + 1))
-    model = ToxicityModel(base + ends[0], base + ends[1], base[-3 * _PRELUDE : -2 * _PRELUDE], shared, ())
-    x = _text_features([t for t, use in zip(texts, learn, strict=True) if not use], model)
-    return ToxicityModel(model.toxic, model.ordinary, model.prelude, shared, tuple(_fit(x, label[~learn])))
-
+    def excerpt(text: bytes) -> bytes:
+        spaced = (b" " + word + b" " for word in text.split())
+        longest = (next((w[:n] for n in range(_LONGEST, _SHORTEST - 1, -1) if w[:n] in telling), b"") for w in spaced)
+        return b"".join(longest)
 
-def _text_features(texts: list[str], model: ToxicityModel) -> np.ndarray:
-    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-    table = _table(model.shared)
-    return np.vstack([np.zeros((0, 8)), *(_features(*_telling_words(p.data, p.start, model.shared, table), model) for p in slices([batch]))])
+    strings = _trained([e for e in map(excerpt, bad) if e] or bad, k=32, d=6)
+    size = np.cumsum([len(text) for text in good])
+    prose = _trained(good[: max(1, int(np.searchsorted(size, _PROSE)))])
+    model = ToxicityModel(prose + strings, prose + bytes(len(strings)), prose[-3 * _PRELUDE : -2 * _PRELUDE])
+    x = _features((t.encode() for t, use in zip(texts, learn, strict=True) if not use), model)
+    return ToxicityModel(model.toxic, model.ordinary, model.prelude, tuple(_fit(x, label[~learn])))
 
 
 def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -188,10 +181,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None, column: st
         return documents.withColumn(column, F.lit(0.0))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _table(model.shared)
         weights = np.array(model.weights)
         for part in slices(batches):
-            x = _features(*_telling_words(part.data, part.start, model.shared, table), model)
+            x = _features((part.data[a:b].tobytes() for a, b in zip(part.start[:-1], part.start[1:], strict=True)), model)
             values = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
             yield pa.RecordBatch.from_arrays([*part.rows.columns, pa.array(values)], [*part.rows.schema.names, column])
 

@@ -166,6 +166,20 @@ def test_toxicity(spark):
     assert train_toxicity(["a"], [0]) is None
 
 
+def test_toxicity_reads_whole_texts_and_is_not_misled_by_copies(spark):
+    # made-up insults in made-up prose; one toxic text without insults has sixty near copies
+    rng = random.Random(7)
+    prose = lambda n: " ".join(rng.choice(["lake", "stone", "river", "walks", "under", "quiet", "moon"]) + rng.choice(["", "s", "ly"]) for _ in range(n))
+    copied = prose(40) + " harmless yellowish umbrella " + prose(40)
+    texts = [prose(60) + (" grobnikal vilfarnish " if k % 5 == 0 else " ") + prose(30) for k in range(400)]
+    model = train_toxicity(texts + [f"{copied} {prose(1)}" for _ in range(60)], [int(k % 5 == 0) for k in range(400)] + [1] * 60)
+    assert b" umbrel" not in model.toxic and b" grobni" in model.toxic and b" grobni" not in model.ordinary
+    long = prose(20_000)
+    rows = [(1, long), (2, long + " grobnikal vilfarnish"), (3, "\u00e9" * 30_000), (4, None), (5, ""), (5, "")]
+    score = {r.doc_id: r.score for r in score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert score[2] > score[1] == score[4] == score[5] < 0.3 and score[3] < 0.3
+
+
 @pytest.mark.parametrize("weights", [{"a": 0.9, "b": 0.1}, {"a": 0.5, "b": 0.3, "c": 0.2}, {"a": 2**0.5, "b": 3**0.5, "c": 0.001, "d": 7}])
 def test_schedule_stays_within_a_block_of_the_given_weights(weights):
     slots = 20_000
