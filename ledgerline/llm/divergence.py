@@ -129,7 +129,8 @@ def source_divergence(documents: DataFrame, least_documents: int = 30, top_terms
     cells = slices_.select("lang", "source", "source_block", "term_block", "width", rest.alias("rest"), "slots", "shares", other.alias("other"))
     cells = cells.withColumns({"low": F.least("source_block", "other"), "high": F.greatest("source_block", "other")}).drop("other")
     partial = cells.groupBy("lang", "low", "high", "term_block").applyInArrow(_cell, "lang string, source string, item string, value long")
-    pairs = partial.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    # Cells get their sources in any order, so a pair may come either way round from each of them.
+    pairs = partial.groupBy("lang", F.least("source", "item").alias("source"), F.greatest("source", "item").alias("item")).agg(F.sum("value").alias("value"))
     pairs = pairs.unionByName(pairs.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
     best = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     pairs = pairs.withColumns({"part": F.lit("pair"), "rank": F.row_number().over(best)})

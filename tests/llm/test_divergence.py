@@ -51,5 +51,24 @@ def test_divergence_equals_the_plain_model(spark, monkeypatch, sources, terms):
     assert {tuple(r) for r in got} == by_hand(rows * 2, 12, 4)
 
 
+def test_pairs_add_up_when_cells_get_their_sources_in_different_orders(spark, monkeypatch):
+    monkeypatch.setattr(divergence, "_TERMS", 3)
+    # Every join shuffles, so each source and block of terms keeps a place of its own, as in a large table.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rng = random.Random(3)
+        # made-up words
+        rows = [(k, " ".join("w" + chr(97 + rng.randint(0, 19)) for _ in range(12)), "en", f"s{k % 9}", "a", 1, "b") for k in range(90)]
+        got = source_divergence(spark.createDataFrame(rows, SCHEMA), 2, 4).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(got) == len(set(got))
+    assert {tuple(r) for r in got} == by_hand(rows, 2, 4)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert source_divergence(spark.createDataFrame([], SCHEMA)).count() == 0
