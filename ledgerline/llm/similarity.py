@@ -251,16 +251,28 @@ def _packed(hashes: np.ndarray) -> bytes:
 
 
 def _linked(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """Links among the pairs that hang the same classes together as all of them, fewer than there are classes."""
     each = {}
     for signature, data in zip(sets.column("signature").to_pylist(), sets.column("shingles"), strict=True):
         planes = np.frombuffer(data.as_buffer(), np.uint8)
         each[signature] = unpack(planes.tobytes() + bytes(len(planes) // 5 * 3), np.uint64)
+    above = {signature: signature for signature in each}
+
+    def top(signature: int) -> int:
+        while above[signature] != signature:
+            above[signature] = signature = above[above[signature]]
+        return signature
+
     kept = []
     for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist(), strict=True):
-        x, y = each[a], each[b]
-        both = np.sort(np.concatenate([x, y]))
-        shared = int((both[1:] == both[:-1]).sum())
-        kept.append(7 * shared >= 3 * len(both))
+        one, other = top(a), top(b)
+        linked = False
+        if one != other:
+            both = np.sort(np.concatenate([each[a], each[b]]))
+            linked = 7 * int((both[1:] == both[:-1]).sum()) >= 3 * len(both)
+        if linked:
+            above[other] = one
+        kept.append(linked)
     return pairs.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
@@ -305,7 +317,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.rows.column("tasks"), part.rows.column("signature"), shingles], ["tasks", "signature", "shingles"])
 
     def verified(candidates: DataFrame) -> DataFrame:
-        """The links among candidate pairs; a class's set is made where its text is and goes once to each task that needs it.
+        """Links that tie together what all links among the candidate pairs do; a class's set is made where its text is and goes once to each task that needs it.
 
         Pairs are dealt by ``b``: in a crowd, that is the member and not the centre that all members share.
         """
