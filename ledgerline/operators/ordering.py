@@ -69,7 +69,8 @@ def dense_ids(
     ranked = tagged.withColumn("_rn", F.row_number().over(within))
     offsets = offsets.withColumnsRenamed({n: f"_of{n}" for n in names})
     same = reduce(lambda a, b: a & b, [F.col(n).eqNullSafe(F.col(f"_of{n}")) for n in names])
-    numbered = ranked.join(offsets, same, "inner")
+    # One small row a bucket: sent to every task, so that the numbered rows are not shuffled again.
+    numbered = ranked.join(F.broadcast(offsets), same, "inner")
     return numbered.withColumn(id_col, (start + F.col("_offset") + F.col("_rn")).cast("bigint")).drop(
         *names, *[f"_of{n}" for n in names], "_offset", "_rn"
     )

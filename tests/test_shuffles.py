@@ -1,7 +1,9 @@
 """Rows are not sent around more often than a result needs."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerline.operators.ordering import dense_ids, line_bucket
 from ledgerline.schemas import FEED_ROWS
 from ledgerline.sources.feed import without_copies
 
@@ -18,6 +20,13 @@ def large_tables(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_numbered_rows_are_shuffled_once(spark, large_tables):
+    rows = spark.range(0, 100, 3).withColumnRenamed("id", "place")
+    numbered = dense_ids(rows, "id", F.lit(7), [line_bucket("place", 10)], ["place"])
+    assert "SortMergeJoin" not in _plan(numbered)
+    assert [(r.place, r.id) for r in numbered.orderBy("place").collect()] == [(3 * k, 8 + k) for k in range(34)]
+
+
 def test_only_files_with_copies_are_shuffled_as_whole_rows(spark, large_tables):
     # made-up feed: b.csv landed twice, one line of c.csv too
     lines = [(f, n, None, n, "Ana", "a@x.com", "Natal", "RN", "2026-04-01", "1.00", "x") for f in ("a.csv", "b.csv", "c.csv") for n in (2, 3)]
