@@ -1,11 +1,14 @@
 """Rows are not sent around more often than a result needs."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators.merge import scd2_merge, upsert_last_wins
 from ledgerline.operators.ordering import dense_ids, line_bucket
 from ledgerline.schemas import FEED_ROWS
-from ledgerline.sources.feed import without_copies
+from ledgerline.sources.feed import feed_lines, with_first_file, without_copies
 
 
 def _plan(df):
@@ -34,3 +37,12 @@ def test_only_files_with_copies_are_shuffled_as_whole_rows(spark, large_tables):
     once = without_copies(rows)
     assert sorted(map(repr, map(tuple, once.collect()))) == sorted(map(repr, lines))
     assert "SortMergeJoin" not in _plan(once) and "LeftAnti" in _plan(once)
+
+
+def test_a_type_2_merge_reads_its_batch_once_for_all_new_versions(spark):
+    day = dt.date(2026, 4, 6)
+    history = spark.createDataFrame([(3, "0", "a", dt.date(2026, 3, 30), None, True)], "id long, key string, status string, valid_from date, valid_to date, is_current boolean")
+    batch = spark.range(4).select((F.col("id") % 2).cast("string").alias("key"), F.lit("b").alias("status"), F.col("id").alias("_pos"), F.lit(day).alias("_as_of"))
+    merged, added = scd2_merge(history, batch, "key", "status", "_pos", "id", [line_bucket("_pos")], ["_pos"])
+    assert "Range" not in _plan(added) and _plan(merged).count("Range (") == 1
+    assert sorted((r.id, r.key, r.status, r.valid_to, r.is_current) for r in merged.collect()) == [(3, "0", "a", day, False), (4, "0", "b", None, True), (5, "1", "b", None, True)]
