@@ -39,6 +39,18 @@ def test_only_files_with_copies_are_shuffled_as_whole_rows(spark, large_tables):
     assert "SortMergeJoin" not in _plan(once) and "LeftAnti" in _plan(once)
 
 
+def test_an_upsert_reads_its_batch_once(spark):
+    stored = spark.createDataFrame([(5, "k1", "old"), (6, "k9", "old"), (7, None, "old")], "id long, key string, value string")
+    place = F.col("id")
+    key = F.when(place < 8, F.concat(F.lit("k"), place % 4))
+    batch = spark.range(10).select(key.alias("key"), place.cast("string").alias("value"), place.alias("_pos"))
+    updated, _ = upsert_last_wins(stored, batch, "key", F.col("_pos"), ["value"], "id", [line_bucket("_first")], ["_first"])
+    assert "Range" not in _plan(updated)
+    assert sorted(map(tuple, updated.collect())) == [
+        (5, "k1", "5"), (6, "k9", "old"), (7, None, "old"), (8, "k0", "4"), (9, "k2", "6"), (10, "k3", "7"), (11, None, "8"), (12, None, "9"),
+    ]
+
+
 def test_a_type_2_merge_reads_its_batch_once_for_all_new_versions(spark):
     day = dt.date(2026, 4, 6)
     history = spark.createDataFrame([(3, "0", "a", dt.date(2026, 3, 30), None, True)], "id long, key string, status string, valid_from date, valid_to date, is_current boolean")
