@@ -58,3 +58,13 @@ def test_a_type_2_merge_reads_its_batch_once_for_all_new_versions(spark):
     merged, added = scd2_merge(history, batch, "key", "status", "_pos", "id", [line_bucket("_pos")], ["_pos"])
     assert "Range" not in _plan(added) and _plan(merged).count("Range (") == 1
     assert sorted((r.id, r.key, r.status, r.valid_to, r.is_current) for r in merged.collect()) == [(3, "0", "a", day, False), (4, "0", "b", None, True), (5, "1", "b", None, True)]
+
+
+def test_lines_stay_where_they_are_for_their_place_and_file_name(spark, large_tables):
+    rows = spark.createDataFrame([("a.csv", 2, None, 1, "Ana", "a@x.com", "Natal", "RN", "2026-04-01", "1.00", "x")], FEED_ROWS)
+    files = spark.createDataFrame([("a.csv", dt.datetime(2026, 4, 1), "UTF-8")], "file_name string, received_at timestamp_ntz, encoding string")
+    lines = feed_lines(rows, files)
+    named = with_first_file(lines.select("_pos"), lines, "_pos")
+    for df in (lines, named):
+        assert "LeftOuter, BuildRight" in _plan(df) and "], LeftOuter\n" not in _plan(df)
+    assert [(r._pos, r.first_file) for r in named.collect()] == [((1 << 32) + 2, "a.csv")]
