@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import reports
+from ledgerline.operators.ordering import max_id
 from ledgerline.plans import calendar, loading, staging, validation
 from ledgerline.plans.jobs import _finish, _lines, _run, _table
 from ledgerline.plans.staging import RAW_SALE_STORED
@@ -153,12 +154,17 @@ def _metric(df: DataFrame, stage: str, metric: str, value) -> DataFrame:
     )
 
 
+def _added(after: DataFrame, before: DataFrame, id_col: str) -> DataFrame:
+    """The rows a load added: their ids lie above all earlier ones, so the tables need no join."""
+    return after.where(F.coalesce(F.col(id_col) > max_id(before, id_col), F.lit(True)))
+
+
 def stage_counts(run: WeeklyRun, run_date: dt.date) -> DataFrame:
     """The run log as a table: rows read, distinct, valid, rejected and written per stage."""
     n = F.count(F.lit(1))
     parts = [
         _metric(run.lines, "extract", "read", n),
-        _metric(staging.raw_customer_candidates(run.lines), "extract", "distinct_customers", n),
+        _metric(run.lines.select(*staging.CUSTOMER_TUPLE).distinct(), "extract", "distinct_customers", n),
         _metric(run.extract, "extract", "staged", n),
         _metric(run.valid_customers, "validate", "customers_valid", F.count_if("valid")),
         _metric(run.valid_customers, "validate", "customers_rejected", F.count_if(~F.col("valid"))),
@@ -166,10 +172,8 @@ def stage_counts(run: WeeklyRun, run_date: dt.date) -> DataFrame:
         _metric(run.valid_sales, "validate", "sales_rejected", F.count_if(~F.col("valid"))),
         _metric(run.valid_customers, "load", "customers_attempted", F.count_if("valid")),
     ]
-    inserted = run.customers.join(run.customers_before.select("customer_id"), "customer_id", "left_anti")
-    parts.append(_metric(inserted, "load", "customers_written", n))
-    added = run.history.join(run.history_before.select("sale_id"), "sale_id", "left_anti")
-    parts.append(_metric(added, "load", "versions_written", n))
+    parts.append(_metric(_added(run.customers, run.customers_before, "customer_id"), "load", "customers_written", n))
+    parts.append(_metric(_added(run.history, run.history_before, "sale_id"), "load", "versions_written", n))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -58,6 +58,11 @@ def test_stage_counts_add_up(spark, sf0001):
     assert labels == {"29-06-26"}
 
 
+def test_counting_added_rows_joins_no_tables(spark, sf0001):
+    plan = weekly.stage_counts_job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_weekly_run_keeps_one_current_version_per_key(spark, sf0001):
     history = weekly.run_weekly_batch(spark, sf0001).history
     dup = history.where("is_current and sale_key is not null").groupBy("sale_key").count().where("count > 1")
