@@ -198,18 +198,19 @@ def upsert_last_wins(
     winning = F.struct(*[F.col(c) for c in value_columns])
     winners = keyed.groupBy(key).agg(F.max_by(winning, "_order").alias("_win"), F.min("_order").alias(first_order_col))
     unkeyed = ordered.where(F.col(key).isNull()).select(key, winning.alias("_win"), F.col("_order").alias(first_order_col))
-    # Stored rows, new rows and their numbering each read the changes: the batch is reduced to them once.
-    changes = winners.unionByName(unkeyed).checkpoint()
-
-    stored_keyed = target.where(F.col(key).isNotNull())
+    stored_keyed = target.where(F.col(key).isNotNull()).withColumn("_stored", F.lit(True))
     stored_unkeyed = target.where(F.col(key).isNull())
     merged_values = {
         c: F.when(F.col("_win").isNotNull(), F.col(f"_win.{c}")).otherwise(F.col(c)) for c in value_columns
     }
-    winners = changes.where(F.col(key).isNotNull())
-    kept = stored_keyed.join(winners, key, "left").withColumns(merged_values).select(*target.columns)
-    fresh = winners.join(stored_keyed.select(key), key, "left_anti").unionByName(changes.where(F.col(key).isNull()))
-    fresh = fresh.select(key, *[F.col(f"_win.{c}").alias(c) for c in value_columns], first_order_col)
+    # One join finds both the stored rows to overwrite and the keys to add.
+    merged = stored_keyed.join(winners, key, "full_outer").withColumns(merged_values).drop("_win")
+    added = unkeyed.select(key, *[F.col(f"_win.{c}").alias(c) for c in value_columns], first_order_col)
+    # Stored rows, new rows and their numbering each read the merged rows: the join is done once.
+    merged = merged.unionByName(added, allowMissingColumns=True).checkpoint()
+
+    kept = merged.where("_stored").select(*target.columns)
+    fresh = merged.where(F.col("_stored").isNull()).select(key, *value_columns, first_order_col)
     fresh = dense_ids(fresh, id_col, max_id(target, id_col), id_buckets, id_order).select(*target.columns)
     updated = stored_unkeyed.unionByName(kept).unionByName(fresh)
     return updated, fresh

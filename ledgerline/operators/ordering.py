@@ -76,6 +76,33 @@ def dense_ids(
     )
 
 
+def dense_ids_by_place(df: DataFrame, id_col: str, start: Column, place: str, size: int = BUCKET_ROWS) -> DataFrame:
+    """``dense_ids`` for rows with an integer ``place`` of their own, such as lines of files.
+
+    Where a bucket has no gap between its first and last place, a row's place
+    already tells its number, so these rows stay where they are.  Only buckets
+    with gaps are shuffled and numbered row by row.  ``df`` is read up to three
+    times and should be a written or cached table.
+    """
+    tagged = df.withColumn("_bucket", line_bucket(place, size))
+    spans = tagged.groupBy("_bucket").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(place).alias("_first_place"), F.max(place).alias("_last_place")
+    )
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(
+        "_bucket",
+        "_first_place",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+        (F.col("_last_place") - F.col("_first_place") + 1 == F.col("_n")).alias("_gapless"),
+    )
+    # One small row a bucket, sent to every task.
+    gapless = tagged.join(F.broadcast(spans.where("_gapless")), "_bucket").withColumn("_rn", F.col(place) - F.col("_first_place") + 1)
+    gaps = tagged.join(F.broadcast(spans.where("not _gapless")), "_bucket")
+    gaps = gaps.withColumn("_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(place)).cast("bigint"))
+    numbered = gapless.unionByName(gaps).withColumn(id_col, (start + F.col("_offset") + F.col("_rn")).cast("bigint"))
+    return numbered.drop("_bucket", "_first_place", "_offset", "_gapless", "_rn")
+
+
 def max_id(df: DataFrame, col: str) -> Column:
     """The largest value of ``col`` in ``df`` (0 for an empty table), as a scalar subquery."""
     return df.select(F.coalesce(F.max(col), F.lit(0)).cast("bigint")).scalar()

@@ -15,7 +15,7 @@ from ledgerline.functions.parse import local_timestamp, parse_amount, parse_date
 from ledgerline.functions.rules import email_present
 from ledgerline.functions.text import state_code, strip_text
 from ledgerline.operators.merge import upsert_last_wins
-from ledgerline.operators.ordering import dense_ids, line_bucket, max_id
+from ledgerline.operators.ordering import dense_ids, dense_ids_by_place, line_bucket, max_id
 from ledgerline.schemas import RAW_CUSTOMER_COLUMNS
 from ledgerline.sources.feed import feed_position, position_line, with_first_file
 
@@ -115,6 +115,11 @@ def link_emails(lines: DataFrame, raw_customers: DataFrame) -> DataFrame:
     return linked.unionByName(unlinked).withColumn("flag_valid", F.col("raw_customer_id").isNotNull())
 
 
+def _emails_are_unique(raw_customers: DataFrame) -> bool:
+    held = raw_customers.where(F.col("email").isNotNull()).groupBy("email").agg(F.count(F.lit(1)).alias("_rows"))
+    return held.where("_rows > 1").isEmpty()
+
+
 def stage_raw_sales(lines: DataFrame, raw_customers: DataFrame, raw_sales: DataFrame) -> DataFrame:
     """One new raw sale per feed line, repeated lines included.
 
@@ -122,19 +127,22 @@ def stage_raw_sales(lines: DataFrame, raw_customers: DataFrame, raw_sales: DataF
     stays raw text.  ``raw_sale_id`` continues from the largest stored id,
     ascending in feed order.
     """
-    linked = link_emails(lines, raw_customers)
-    rows = linked.select(
+    rows = lines.select(
         feed_position().alias("_pos"),
         "feed_file",
         "line_no",
-        "raw_customer_id",
+        "email",
         "sale_ref",
         parse_date("sale_date").alias("sale_date"),
         parse_amount("amount").alias("amount"),
         "status",
-        "flag_valid",
     )
-    numbered = dense_ids(rows, "raw_sale_id", max_id(raw_sales, "raw_sale_id"), position_buckets(), position_order())
+    start = max_id(raw_sales, "raw_sale_id")
+    if _emails_are_unique(raw_customers):
+        # Each line stays one row, so lines are numbered where they are and only shuffled to find their customer.
+        numbered = link_emails(dense_ids_by_place(rows, "raw_sale_id", start, "_pos").drop("_pos"), raw_customers)
+    else:
+        numbered = dense_ids(link_emails(rows, raw_customers), "raw_sale_id", start, position_buckets(), position_order())
     return numbered.select(
         "raw_sale_id",
         "feed_file",

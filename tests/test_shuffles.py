@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.merge import scd2_merge, upsert_last_wins
-from ledgerline.operators.ordering import dense_ids, line_bucket
-from ledgerline.schemas import FEED_ROWS
+from ledgerline.operators.ordering import dense_ids, dense_ids_by_place, line_bucket
+from ledgerline.plans.staging import stage_raw_sales
+from ledgerline.schemas import FEED_ROWS, RAW_CUSTOMERS
 from ledgerline.sources.feed import feed_lines, with_first_file, without_copies
 
 
@@ -68,3 +69,25 @@ def test_lines_stay_where_they_are_for_their_place_and_file_name(spark, large_ta
     for df in (lines, named):
         assert "LeftOuter, BuildRight" in _plan(df) and "], LeftOuter\n" not in _plan(df)
     assert [(r._pos, r.first_file) for r in named.collect()] == [((1 << 32) + 2, "a.csv")]
+
+
+def test_rows_without_gaps_are_numbered_by_their_place(spark):
+    places = [2, 3, 4, 12, 14, 15, 30, 31]  # buckets of ten: only the second has a gap
+    rows = spark.createDataFrame([(p,) for p in reversed(places)], "place long")
+    numbered = dense_ids_by_place(rows, "id", F.lit(7), "place", size=10)
+    assert [(r.place, r.id) for r in numbered.orderBy("place").collect()] == [(p, 8 + k) for k, p in enumerate(places)]
+
+
+@pytest.mark.parametrize("holders", [1, 2])
+def test_feed_lines_are_shuffled_once_to_find_their_customers(spark, large_tables, holders):
+    # made-up feed: two files of two lines; with two holders, both customers have the email
+    rows = [(f, n, None, n, "Ana", "a@x.com", "Natal", "RN", "2026-04-01", "1.00", "x") for f in ("a.csv", "b.csv") for n in (2, 3)]
+    files = [(f, dt.datetime(2026, 4, d), "UTF-8") for d, f in ((2, "a.csv"), (1, "b.csv"))]
+    lines = feed_lines(spark.createDataFrame(rows, FEED_ROWS), spark.createDataFrame(files, "file_name string, received_at timestamp_ntz, encoding string"))
+    customers = spark.createDataFrame([(k, "Ana", "a@x.com", "Natal", "RN", True) for k in range(holders)], RAW_CUSTOMERS)
+    staged = stage_raw_sales(lines.checkpoint(), customers, spark.createDataFrame([(5,)], "raw_sale_id long"))
+    if holders == 1:
+        assert "hashpartitioning(_bucket0" not in _plan(staged)
+    found = [(r.raw_sale_id, r.feed_file, r.line_no) for r in staged.orderBy("raw_sale_id").collect()]
+    places = [(f, n) for f in ("b.csv", "a.csv") for n in (2, 3) for _ in range(holders)]
+    assert found == [(6 + k, *place) for k, place in enumerate(places)]
